@@ -30,17 +30,23 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType,
     return df.where(in_days(start, end))
 
 
+def _partitions(spark: SparkSession, path: str, part: str) -> set[str]:
+    prefix = f"{part}="
+    return {d[len(prefix):] for d in fs.list_dirs(spark, path) if d.startswith(prefix)}
+
+
 def _apply_staged(spark: SparkSession, target: str, run_dir: str, schema: StructType) -> None:
-    """Replace the target's days with the staged ones and empty the named days left without rows."""
+    """Replace the target's partitions with the staged ones and empty named ones left without rows."""
     meta = json.loads(fs.read_text(spark, f"{run_dir}/_DAYS") or "{}")
     named = set(meta.get("days") or [])
-    staged_days = {d.split("=", 1)[1] for d in fs.list_dirs(spark, run_dir) if d.startswith("ds=")}
+    part = meta.get("partition_col", "ds")
+    staged_days = _partitions(spark, run_dir, part)
     if staged_days:
         staged = spark.read.schema(schema).option("basePath", run_dir).parquet(run_dir)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("ds").parquet(target))
-    existing = {d.split("=", 1)[1] for d in fs.list_dirs(spark, target) if d.startswith("ds=")}
-    _empty_days(spark, target, schema, (named & existing) - staged_days)
+         .partitionBy(part).parquet(target))
+    existing = _partitions(spark, target, part)
+    _empty_days(spark, target, schema, (named & existing) - staged_days, part)
     fs.write_text(spark, f"{run_dir}/_APPLIED", "")
 
 
@@ -55,15 +61,16 @@ def _pending_runs(spark: SparkSession, target: str) -> list[str]:
     return runs
 
 
-def _empty_days(spark: SparkSession, target: str, schema: StructType, days: Iterable[str]) -> None:
-    data_schema = StructType([f for f in schema.fields if f.name != "ds"])
+def _empty_days(spark: SparkSession, target: str, schema: StructType, days: Iterable[str],
+                part: str = "ds") -> None:
+    data_schema = StructType([f for f in schema.fields if f.name != part])
     for day in sorted(days):
-        # A named day with no new rows is replaced by an empty day.
-        spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{target}/ds={day}")
+        # A named partition with no new rows is replaced by an empty one.
+        spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{target}/{part}={day}")
 
 
 def overwrite_partitions(df: DataFrame, target: str, days: Iterable[str] | None = None,
-                         in_place: bool = False) -> None:
+                         in_place: bool = False, partition_col: str = "ds") -> None:
     """Replace days of a ``ds``-partitioned table with the rows of ``df`` (S4).
 
     * Days present in ``df`` are replaced; all other days of the target survive.
@@ -78,31 +85,33 @@ def overwrite_partitions(df: DataFrame, target: str, days: Iterable[str] | None
       staged swap before computing anything, so no day is ever lost.
 
     Without ``in_place`` a stopped job is repaired by running it again, since
-    its source is intact.
+    its source is intact. ``partition_col`` names another partition column
+    than ``ds``.
     """
     from pyspark.sql import Observation
 
     spark = df.sparkSession
     schema = df.schema
-    if "ds" not in schema.fieldNames():
-        raise ValueError("overwrite_partitions needs a ds column")
+    part = partition_col
+    if part not in schema.fieldNames():
+        raise ValueError(f"overwrite_partitions needs a {part} column")
     named = set(days or [])
     if in_place:
         for run_dir in _pending_runs(spark, target):
             _apply_staged(spark, target, run_dir, schema)
         run_dir = f"{target}/{STAGING}/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").partitionBy("ds").parquet(run_dir)
-        fs.write_text(spark, f"{run_dir}/_DAYS", json.dumps({"days": sorted(named)}))
+        df.write.mode("errorifexists").partitionBy(part).parquet(run_dir)
+        fs.write_text(spark, f"{run_dir}/_DAYS", json.dumps({"days": sorted(named), "partition_col": part}))
         _apply_staged(spark, target, run_dir, schema)
         fs.delete_own(spark, run_dir)
         return
     seen = Observation("written_days")
-    observed = df.observe(seen, F.collect_set("ds").alias("days"))
+    observed = df.observe(seen, F.collect_set(F.col(part).cast("string")).alias("days"))
     (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ds").parquet(target))
+     .partitionBy(part).parquet(target))
     written = set(seen.get.get("days") or [])
-    existing = {d.split("=", 1)[1] for d in fs.list_dirs(spark, target) if d.startswith("ds=")}
-    _empty_days(spark, target, schema, (named & existing) - written)
+    existing = _partitions(spark, target, part)
+    _empty_days(spark, target, schema, (named & existing) - written, part)
 
 
 def append_partition(df: DataFrame, target: str, ds: str) -> None:
