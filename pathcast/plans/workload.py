@@ -136,3 +136,170 @@ def daily_path_access(spark: SparkSession, source_dir: str, start: str = SPAN[0]
     target = f"{out_dir or output_root(spark, source_dir)}/daily_path_access"
     daily = joblog.daily_path_access(joblog.job_path_access(_job_statements(spark, source_dir, start, end)))
     return _write_days(daily, target, schemas.PATH_READS, start, end)
+
+
+# DuckDB SQL stating the results of the jobs above over the source tables (as
+# views named after them), with the default parameters. The statement is cut
+# with the literal greedy pattern, which checks the linear-time cutter.
+SPAN_SQL = "ds BETWEEN '20260301' AND '20260429'"
+MARKER_SQL = "(contains(source_xml, 'get_json_object') OR contains(source_xml, 'GET_JSON_OBJECT'))"
+CALLS_SQL = "len(regexp_extract_all(coalesce(source_xml, ''), 'get_json_object|GET_JSON_OBJECT'))"
+STATEMENT_SQL = ("regexp_extract(source_xml, "
+                 "'(?s)^.*<Query>(.*select.*|.*SELECT.*|.*insert.*|.*INSERT.*);</Query>.*$', 1)")
+
+COLLECT_JSON_JOB_USAGE_SQL = f"""
+SELECT project_name, id, job_name, owner_kp, owner_name, status, tasks_num, start_time, end_time,
+       source_xml, CAST({CALLS_SQL} AS BIGINT) AS json_count, ds
+FROM job_instances
+WHERE {SPAN_SQL} AND status = '5' AND source_xml IS NOT NULL AND {CALLS_SQL} >= 1
+"""
+
+HEAVY_JSON_JOBS_SQL = f"""
+SELECT job_name FROM job_instances WHERE ds = '20260315' AND {CALLS_SQL} > 10
+"""
+
+DAILY_MARKER_JOBS_SQL = f"""
+SELECT ds, count(*) AS n_jobs FROM job_instances WHERE {SPAN_SQL} AND {MARKER_SQL} GROUP BY ds
+"""
+
+DAILY_DML_JOBS_SQL = f"""
+SELECT ds, count(*) AS n_jobs FROM job_instances
+WHERE {SPAN_SQL} AND status = '5'
+  AND regexp_matches(source_xml, '(?s)<Query>.*(select|SELECT|insert|INSERT).*</Query></SQL>')
+GROUP BY ds
+"""
+
+JSON_STATEMENTS_SQL = f"""
+SELECT project_name, sql, ds FROM (
+  SELECT project_name, {STATEMENT_SQL} AS sql, ds FROM job_instances
+  WHERE {SPAN_SQL} AND status = '5' AND source_xml IS NOT NULL AND {MARKER_SQL})
+WHERE sql <> ''
+"""
+EXTRACT_JSON_STATEMENTS_SQL = JSON_STATEMENTS_SQL
+
+EXTRACT_DML_STATEMENTS_SQL = f"""
+SELECT project_name, sql, ds FROM (
+  SELECT project_name, {STATEMENT_SQL} AS sql, ds FROM job_instances
+  WHERE {SPAN_SQL} AND status = '5' AND source_xml IS NOT NULL)
+WHERE sql <> ''
+"""
+
+NORMALIZE_STATEMENTS_SQL = f"""
+SELECT project_name,
+       replace(replace(replace(
+         regexp_replace(regexp_replace(sql, 'LIFECYCLE[ \\t\\n\\x0B\\f\\r]+[0-9]+', '', 'g'),
+                        'lifecycle[ \\t\\n\\x0B\\f\\r]+[0-9]+', '', 'g'),
+         '&gt;', '>'), '&lt;', '<'), ':', '_') AS sql,
+       ds
+FROM ({JSON_STATEMENTS_SQL})
+"""
+
+STATEMENT_EXTRACTION_YIELD_SQL = f"""
+SELECT ds, count(*) AS n_candidates, count(*) FILTER (WHERE {STATEMENT_SQL} <> '') AS n_statements,
+       count(*) FILTER (WHERE {STATEMENT_SQL} <> '') / count(*) AS yield_ratio
+FROM job_instances WHERE {SPAN_SQL} AND status = '5' AND {MARKER_SQL}
+GROUP BY ds
+"""
+
+MARKER_CASE_AUDIT_SQL = f"""
+SELECT ds, count(source_xml) AS n_rows,
+       count(*) FILTER (WHERE contains(source_xml, 'get_json_object')) AS n_lower,
+       count(*) FILTER (WHERE contains(source_xml, 'GET_JSON_OBJECT')) AS n_upper,
+       count(*) FILTER (WHERE contains(lower(source_xml), 'get_json_object')
+                          AND NOT contains(source_xml, 'get_json_object')
+                          AND NOT contains(source_xml, 'GET_JSON_OBJECT')) AS n_other_only
+FROM job_instances WHERE {SPAN_SQL} GROUP BY ds
+"""
+
+DAILY_JSON_JOB_SHARE_SQL = f"""
+SELECT ds, count(*) AS n_finished, count(*) FILTER (WHERE {MARKER_SQL}) AS n_json,
+       count(*) FILTER (WHERE {MARKER_SQL}) / count(*) AS share
+FROM job_instances WHERE {SPAN_SQL} AND status = '5' GROUP BY ds
+"""
+
+PROJECT_DAILY_JSON_USAGE_SQL = f"""
+SELECT project_name, ds, count(*) AS n_rows, count(*) FILTER (WHERE status = '5') AS n_finished,
+       count(*) FILTER (WHERE status = '5' AND c >= 1) AS n_json_jobs,
+       CAST(coalesce(sum(c) FILTER (WHERE status = '5'), 0) AS BIGINT) AS json_calls
+FROM (SELECT project_name, ds, status, {CALLS_SQL} AS c FROM job_instances WHERE {SPAN_SQL})
+GROUP BY project_name, ds
+"""
+
+OWNER_JSON_USAGE_SQL = f"""
+SELECT owner_kp, count(*) AS n_json_jobs, CAST(sum(json_count) AS BIGINT) AS json_calls,
+       count(DISTINCT project_name) AS n_projects,
+       CAST(row_number() OVER (ORDER BY sum(json_count) DESC, owner_kp ASC) AS INTEGER) AS rank
+FROM ({COLLECT_JSON_JOB_USAGE_SQL})
+GROUP BY owner_kp
+"""
+
+JSON_JOB_RUNTIME_PROFILE_SQL = f"""
+SELECT ds, {CALLS_SQL} >= 1 AS has_json, count(*) AS n_jobs, avg(end_time - start_time) AS avg_duration_s,
+       max(end_time - start_time) AS max_duration_s, CAST(coalesce(sum(tasks_num), 0) AS BIGINT) AS total_tasks
+FROM job_instances WHERE {SPAN_SQL} AND status = '5' AND end_time IS NOT NULL
+GROUP BY ALL
+"""
+
+DEDUPE_JOB_INSTANCES_SQL = """
+SELECT project_name, id, job_name, owner_kp, owner_name, status, tasks_num, start_time, end_time, source_xml, ds
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY id ORDER BY ds DESC, (end_time IS NULL) ASC, end_time DESC, status ASC,
+        tasks_num ASC NULLS FIRST, source_xml ASC NULLS FIRST, project_name ASC NULLS FIRST,
+        job_name ASC NULLS FIRST, owner_kp ASC NULLS FIRST, owner_name ASC NULLS FIRST,
+        start_time ASC NULLS FIRST) AS rn
+      FROM job_instances)
+WHERE rn = 1
+"""
+
+JOB_LOG_QUALITY_REPORT_SQL = f"""
+WITH r AS (SELECT * FROM job_instances WHERE {SPAN_SQL}),
+     f AS (SELECT id, min(ds) AS first_ds FROM r GROUP BY id),
+     d AS (SELECT ds, count(*) AS n_distinct FROM (SELECT DISTINCT * FROM r) GROUP BY ds)
+SELECT r.ds, count(*) AS n_rows, count(*) - any_value(d.n_distinct) AS n_exact_copies,
+       count(*) FILTER (WHERE end_time IS NULL) AS n_unfinished,
+       count(*) FILTER (WHERE r.ds > strftime(make_timestamp(start_time * 1000000), '%Y%m%d')) AS n_late,
+       count(*) FILTER (WHERE source_xml IS NULL) AS n_null_xml,
+       count(*) FILTER (WHERE r.ds > f.first_ds) AS n_seen_before
+FROM r JOIN f USING (id) JOIN d USING (ds)
+GROUP BY r.ds
+"""
+
+JOB_PATH_ACCESS_SQL = f"""
+WITH s0 AS (
+  SELECT id AS job_id, project_name, ds, {STATEMENT_SQL} AS sql FROM job_instances
+  WHERE {SPAN_SQL} AND status = '5' AND source_xml IS NOT NULL AND {MARKER_SQL}),
+s AS (
+  SELECT job_id, ds, min(project_name) AS project_name, arg_min(sql, project_name) AS sql
+  FROM s0 WHERE sql <> '' GROUP BY job_id, ds),
+t AS (
+  SELECT job_id, project_name, ds, sql,
+         CASE WHEN regexp_matches(sql, '(?i)\\bfrom\\b') THEN
+           nullif(regexp_extract(substring(sql, length(regexp_extract(sql, '(?is)^(.*?)\\bfrom\\b', 1)) + 5),
+                                 '^\\s+([\\w.]+)', 1), '') END AS ident
+  FROM s WHERE sql <> ''),
+m AS (
+  SELECT job_id, project_name, ds, regexp_extract(ident, '([^.]*)$', 1) AS table_name,
+         unnest(regexp_extract_all(sql,
+           '(?:get_json_object|GET_JSON_OBJECT) *\\( *(?:\\w+\\.)?\\w+ *, *(?:''\\$\\.[^'']*''|"\\$\\.[^"]*")')) AS call
+  FROM t),
+c AS (
+  SELECT job_id, project_name, table_name, regexp_extract(call, '\\( *(?:\\w+\\.)?(\\w+) *,', 1) AS col_name,
+         substring(call, strpos(call, '$.') + 2, length(call) - strpos(call, '$.') - 2) AS json_path, ds
+  FROM m),
+g AS (
+  SELECT job_id, project_name, table_name, col_name, json_path, count(*) AS json_path_count, ds
+  FROM c GROUP BY ALL)
+SELECT job_id, project_name, table_name, col_name, json_path, json_path_count,
+       json_path_count / sum(json_path_count) OVER (PARTITION BY job_id, ds, col_name) AS frequency, ds
+FROM g
+"""
+
+DAILY_PATH_ACCESS_SQL = f"""
+WITH j AS ({JOB_PATH_ACCESS_SQL}),
+d AS (SELECT project_name, table_name, col_name, json_path, CAST(sum(json_path_count) AS BIGINT) AS json_path_count, ds
+      FROM j GROUP BY ALL)
+SELECT project_name, table_name, col_name, json_path, json_path_count,
+       json_path_count / sum(json_path_count) OVER (PARTITION BY project_name, table_name, col_name, ds) AS frequency,
+       ds
+FROM d
+"""
