@@ -34,3 +34,32 @@ def catalog_lookup(spark: SparkSession, source_dir: str, ds: str = "20260301",
 def catalog_table_churn(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tables and views added and removed between consecutive snapshots, per project."""
     return catalog.catalog_table_churn(read_table(spark, source_dir, "table_meta"))
+
+
+# DuckDB SQL stating the results of the jobs above over the source tables (as
+# views named after them), with the default parameters.
+SNAPSHOT_TABLE_CATALOG_SQL = """
+SELECT project_name, name, type, raw_meta, ds FROM table_meta
+WHERE ds BETWEEN '20260301' AND '20260429' AND type IN ('TABLE', 'VIEW')
+"""
+
+CATALOG_LOOKUP_SQL = """
+SELECT raw_meta FROM table_meta
+WHERE ds = '20260301' AND project_name = 'content_lab_00009' AND name = 'dim_refund_case_di'
+  AND type IN ('TABLE', 'VIEW')
+"""
+
+CATALOG_TABLE_CHURN_SQL = """
+WITH e AS (SELECT DISTINCT ds, project_name, name FROM table_meta WHERE type IN ('TABLE', 'VIEW')),
+days AS (SELECT ds, lag(ds) OVER (ORDER BY ds) AS prev FROM (SELECT DISTINCT ds FROM e)),
+cur AS (SELECT d.ds, e.project_name, e.name FROM days d JOIN e ON e.ds = d.ds WHERE d.prev IS NOT NULL),
+pre AS (SELECT d.ds, e.project_name, e.name FROM days d JOIN e ON e.ds = d.prev),
+allp AS (SELECT ds, project_name FROM cur UNION SELECT ds, project_name FROM pre)
+SELECT a.ds, a.project_name,
+  (SELECT count(*) FROM cur WHERE cur.ds = a.ds AND cur.project_name = a.project_name) AS n_present,
+  (SELECT count(*) FROM cur WHERE cur.ds = a.ds AND cur.project_name = a.project_name AND NOT EXISTS (
+     SELECT 1 FROM pre WHERE pre.ds = cur.ds AND pre.project_name = cur.project_name AND pre.name = cur.name)) AS n_added,
+  (SELECT count(*) FROM pre WHERE pre.ds = a.ds AND pre.project_name = a.project_name AND NOT EXISTS (
+     SELECT 1 FROM cur WHERE cur.ds = pre.ds AND cur.project_name = pre.project_name AND cur.name = pre.name)) AS n_removed
+FROM allp a
+"""

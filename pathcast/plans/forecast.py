@@ -114,3 +114,86 @@ def forecast_cache_labels(spark: SparkSession, source_dir: str, start: str = REC
     return saved
 
 
+
+
+# DuckDB SQL stating the results of the jobs above over the source tables (as
+# views named after them), with the default parameters.
+def _forecast_sqls() -> dict[str, str]:
+    from pathcast.plans.reads import KEY_SQL, calendar_cte, clean_cte
+    from pathcast.plans.series import FULL_PATH_SQL
+
+    no_null = " AND ".join(f"{k} IS NOT NULL" for k in KEY_SQL.split(", "))
+    valid = """
+SELECT file_name, line_no, f[1] AS full_json_path, CAST(f[2] AS INTEGER) AS label,
+       regexp_extract(file_name, 'predict_([0-9]{8})', 1) AS ds
+FROM (SELECT file_name, line_no, string_split(regexp_replace(line, '\\r$', ''), '^^') AS f FROM prediction_lines)
+WHERE len(f) = 2 AND f[1] <> '' AND f[2] IN ('0', '1')
+"""
+    compared = f"""
+WITH v AS ({valid}),
+pk AS (SELECT ds, full_json_path, min(label) AS lo, max(label) AS hi FROM v GROUP BY ALL),
+s AS (SELECT ds, full_json_path, lo AS predicted FROM pk WHERE lo = hi),
+{clean_cte(*SPAN)},
+a AS (SELECT {FULL_PATH_SQL} AS full_json_path, ds, sum(json_path_count) AS c FROM clean
+      WHERE {FULL_PATH_SQL} IS NOT NULL GROUP BY ALL),
+k AS (SELECT DISTINCT {FULL_PATH_SQL} AS full_json_path FROM clean
+      WHERE ds BETWEEN '{RECENT_PERIOD[0]}' AND '{RECENT_PERIOD[1]}' AND {FULL_PATH_SQL} IS NOT NULL)
+SELECT s.ds, s.full_json_path, s.predicted, CAST(coalesce(a.c, 0) >= 2 AS INTEGER) AS actual
+FROM s LEFT JOIN a ON a.full_json_path = s.full_json_path AND a.ds = s.ds
+WHERE a.c IS NOT NULL OR s.full_json_path IN (SELECT full_json_path FROM k)
+"""
+    grid = f"""
+WITH {clean_cte(*SPAN)}, {calendar_cte(*SPAN)},
+d AS (SELECT {{key}} AS k, ds, sum(json_path_count) AS c FROM clean WHERE {no_null} GROUP BY ALL),
+u AS (SELECT DISTINCT k FROM d),
+g AS (SELECT u.k, cal.ds, CASE WHEN coalesce(d.c, 0) >= 2 THEN 1 ELSE 0 END AS label
+      FROM u CROSS JOIN cal LEFT JOIN d ON d.k = u.k AND d.ds = cal.ds)
+SELECT k, ds, label, lag(label) OVER (PARTITION BY k ORDER BY ds) AS prev FROM g
+"""
+    return {
+        "PARSE_PREDICTION_LINES_SQL": valid,
+        "SCORE_CACHE_PREDICTIONS_SQL": f"""
+SELECT ds, count(*) AS n, count(*) FILTER (WHERE predicted = actual) AS hits,
+       count(*) - count(*) FILTER (WHERE predicted = actual) AS misses,
+       count(*) FILTER (WHERE predicted = actual) / count(*) AS accuracy,
+       count(*) FILTER (WHERE actual = 1) AS n_cacheable,
+       count(*) - count(*) FILTER (WHERE actual = 1) AS n_not_cacheable,
+       count(*) FILTER (WHERE actual = 1) / count(*) AS cacheable_ratio
+FROM ({compared}) GROUP BY ds
+""",
+        "PREDICTION_ACCURACY_BY_PROJECT_SQL": f"""
+SELECT ds, split_part(full_json_path, '@', 1) AS project_name, count(*) AS n,
+       count(*) FILTER (WHERE predicted = actual) AS hits,
+       count(*) FILTER (WHERE predicted = actual) / count(*) AS accuracy,
+       count(*) FILTER (WHERE actual = 1) AS n_cacheable
+FROM ({compared}) GROUP BY ALL
+""",
+        "PREVIOUS_DAY_FORECAST_ACCURACY_SQL": f"""
+SELECT ds, count(*) AS n, count(*) FILTER (WHERE prev = label) AS hits,
+       count(*) FILTER (WHERE prev = label) / count(*) AS accuracy,
+       count(*) FILTER (WHERE label = 1) AS n_cacheable
+FROM ({grid.format(key="(" + KEY_SQL + ")")}) WHERE ds > '{SPAN[0]}' GROUP BY ds
+""",
+        "LABEL_STABILITY_SQL": f"""
+SELECT k AS full_json_path, CAST(sum(label) AS BIGINT) AS n_positive,
+       count(*) FILTER (WHERE prev IS NOT NULL AND prev <> label) AS n_flips,
+       min(ds) FILTER (WHERE label = 1) AS first_positive_ds
+FROM ({grid.format(key=FULL_PATH_SQL)}) GROUP BY k
+""",
+        "CACHEABLE_PATH_CANDIDATES_SQL": f"""
+WITH {clean_cte(*RECENT_PERIOD)},
+d AS (SELECT {FULL_PATH_SQL} AS full_json_path, ds, sum(json_path_count) AS c FROM clean
+      WHERE {no_null} GROUP BY ALL)
+SELECT full_json_path, count(*) FILTER (WHERE c >= 2) AS n_positive_days, CAST(sum(c) AS BIGINT) AS total_reads
+FROM d GROUP BY full_json_path HAVING count(*) FILTER (WHERE c >= 2) >= 20
+""",
+    }
+
+
+_SQL = _forecast_sqls()
+PARSE_PREDICTION_LINES_SQL = _SQL["PARSE_PREDICTION_LINES_SQL"]
+SCORE_CACHE_PREDICTIONS_SQL = _SQL["SCORE_CACHE_PREDICTIONS_SQL"]
+PREDICTION_ACCURACY_BY_PROJECT_SQL = _SQL["PREDICTION_ACCURACY_BY_PROJECT_SQL"]
+PREVIOUS_DAY_FORECAST_ACCURACY_SQL = _SQL["PREVIOUS_DAY_FORECAST_ACCURACY_SQL"]
+LABEL_STABILITY_SQL = _SQL["LABEL_STABILITY_SQL"]
+CACHEABLE_PATH_CANDIDATES_SQL = _SQL["CACHEABLE_PATH_CANDIDATES_SQL"]

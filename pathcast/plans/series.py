@@ -121,3 +121,84 @@ def job_log_to_training_series(spark: SparkSession, source_dir: str, start: str
     daily = read_partitioned(spark, f"{root}/daily_path_access", schemas.PATH_READS, start, end)
     filled = fill_and_store(daily, start, end, root, "filled")
     return _series_table(series.series_dataset(filled, start, end, order=False), root, "series")
+
+
+# DuckDB SQL stating the results of the jobs above over the source tables (as
+# views named after them), with the default parameters.
+def _fill_sql(start: str, end: str) -> str:
+    """SQL of the zero-filled cleaned reads of a period (plain-equality gaps)."""
+    from pathcast.plans.reads import KEY_SQL, calendar_cte, clean_cte
+
+    same = " AND ".join(f"c.{k} = u.{k}" for k in KEY_SQL.split(", "))
+    return f"""
+WITH {clean_cte(start, end)}, {calendar_cte(start, end)},
+u AS (SELECT DISTINCT {KEY_SQL} FROM clean)
+SELECT {KEY_SQL}, json_path_count, frequency, ds FROM clean
+UNION ALL
+SELECT u.project_name, u.table_name, u.col_name, u.json_path, CAST(0 AS BIGINT), CAST(0 AS DOUBLE), cal.ds
+FROM u CROSS JOIN cal
+WHERE NOT EXISTS (SELECT 1 FROM clean c WHERE {same} AND c.ds = cal.ds)
+"""
+
+
+FULL_PATH_SQL = ("trim(project_name, ' ') || '@' || trim(table_name, ' ') || '@' || "
+                 "trim(col_name, ' ') || '@' || trim(json_path, ' ')")
+
+
+def _series_sql(filled: str, where: str = "TRUE") -> str:
+    return f"""
+SELECT DISTINCT {FULL_PATH_SQL} AS full_json_path, json_path_count, ds FROM ({filled}) WHERE {where}
+ORDER BY full_json_path NULLS FIRST, ds
+"""
+
+
+ZERO_FILL_PATH_READS_SQL = _fill_sql(*TRAIN_PERIOD)
+BUILD_TRAIN_SERIES_SQL = _series_sql(_fill_sql(*TRAIN_PERIOD))
+BUILD_PREDICT_SERIES_SQL = _series_sql(_fill_sql(*RECENT_PERIOD))
+SERIES_LOOKUP_SQL = _series_sql(_fill_sql(*TRAIN_PERIOD),
+                                "trim(col_name, ' ') = 'ext_props' AND trim(json_path, ' ') = 'sku'")
+HOLDOUT_SERIES_LABELS_SQL = f"""
+SELECT full_json_path, CAST(json_path_count >= 2 AS INTEGER) AS label
+FROM ({_series_sql(_fill_sql(*TRAIN_PERIOD))}) WHERE ds = '{TRAIN_PERIOD[1]}'
+"""
+
+
+def _verify_sql() -> str:
+    from pathcast.plans.reads import KEY_SQL, clean_cte
+
+    same = " AND ".join(f"c.{k} = u.{k}" for k in KEY_SQL.split(", "))
+    filled = f"""
+WITH {clean_cte(RECENT_PERIOD[0], VERIFY_DAY)},
+u AS (SELECT DISTINCT {KEY_SQL} FROM clean WHERE ds BETWEEN '{RECENT_PERIOD[0]}' AND '{RECENT_PERIOD[1]}')
+SELECT {KEY_SQL}, json_path_count, ds FROM clean WHERE ds = '{VERIFY_DAY}'
+UNION ALL
+SELECT {KEY_SQL}, CAST(0 AS BIGINT), '{VERIFY_DAY}' FROM u
+WHERE NOT EXISTS (SELECT 1 FROM clean c WHERE {same} AND c.ds = '{VERIFY_DAY}')
+"""
+    return f"""
+SELECT full_json_path, json_path_count, ds, CAST(json_path_count >= 2 AS INTEGER) AS label
+FROM (SELECT DISTINCT {FULL_PATH_SQL} AS full_json_path, json_path_count, ds FROM ({filled}))
+"""
+
+
+BUILD_VERIFY_LABELS_SQL = _verify_sql()
+
+
+def _job_log_series_sql() -> str:
+    from pathcast.plans.reads import KEY_SQL, calendar_cte
+    from pathcast.plans.workload import DAILY_PATH_ACCESS_SQL
+
+    start, end = TRAIN_PERIOD
+    same = " AND ".join(f"c.{k} = u.{k}" for k in KEY_SQL.split(", "))
+    filled = f"""
+WITH daily AS ({DAILY_PATH_ACCESS_SQL}), clean AS (SELECT * FROM daily WHERE ds BETWEEN '{start}' AND '{end}'),
+{calendar_cte(start, end)}, u AS (SELECT DISTINCT {KEY_SQL} FROM clean)
+SELECT {KEY_SQL}, json_path_count, ds FROM clean
+UNION ALL
+SELECT u.project_name, u.table_name, u.col_name, u.json_path, CAST(0 AS BIGINT), cal.ds
+FROM u CROSS JOIN cal WHERE NOT EXISTS (SELECT 1 FROM clean c WHERE {same} AND c.ds = cal.ds)
+"""
+    return _series_sql(filled)
+
+
+JOB_LOG_TO_TRAINING_SERIES_SQL = _job_log_series_sql()
