@@ -111,3 +111,107 @@ def top_words_per_class(spark: SparkSession, source_dir: str, k: int = 20) -> Da
 def approx_vocabulary_size(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated number of distinct training tokens."""
     return tm.approx_vocabulary_size(corpus(spark, source_dir))
+
+
+# DuckDB SQL stating the results of the jobs above over the source tables (as
+# views named after them). Scores use the textbook form, summing
+# tf * ln((n + 1) / (N_c + V)) over every (document word, class) pair.
+def _model_ctes(where: str = "TRUE") -> str:
+    """CTEs ``toks``, ``counts``, ``classes`` and ``v`` of the model trained on the rows ``where``."""
+    return f"""
+lines AS (
+  SELECT label, unnest(CASE WHEN text = '' THEN []::VARCHAR[]
+         ELSE string_split_regex(regexp_replace(text, '(\\r\\n|\\r|\\n)$', ''), '\\r\\n|\\r|\\n') END) AS line
+  FROM training_texts WHERE {where}),
+toks AS (
+  SELECT label, unnest(CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+         ELSE string_split(rtrim(line, ' '), ' ') END) AS word
+  FROM lines),
+counts AS (SELECT label, word, count(*) AS n FROM toks GROUP BY ALL),
+classes AS (
+  SELECT l.label, CAST(coalesce(sum(c.n), 0) AS BIGINT) AS n_tokens
+  FROM (SELECT DISTINCT label FROM training_texts WHERE {where}) l LEFT JOIN counts c USING (label)
+  GROUP BY l.label),
+v AS (SELECT count(DISTINCT word) AS v FROM counts)"""
+
+
+def _doc_tf_cte(docs: str) -> str:
+    """CTE ``tf`` of whitespace tokens of ``docs`` (a query with ``doc_id`` and ``text``)."""
+    ws = "[ \\t\\n\\x0B\\f\\r]"
+    return f"""
+dlines AS (
+  SELECT doc_id, unnest(CASE WHEN text IS NULL OR text = '' THEN []::VARCHAR[]
+         ELSE string_split_regex(regexp_replace(text, '(\\r\\n|\\r|\\n)$', ''), '\\r\\n|\\r|\\n') END) AS line
+  FROM ({docs})),
+dtoks AS (
+  SELECT doc_id, unnest(CASE WHEN regexp_replace(line, '{ws}+$', '') = '' THEN []::VARCHAR[]
+         ELSE string_split_regex(regexp_replace(line, '{ws}+$', ''), '{ws}') END) AS word
+  FROM dlines),
+tf AS (SELECT doc_id, word, count(*) AS tf FROM dtoks GROUP BY ALL)"""
+
+
+def _scores_sql(docs: str, where: str = "TRUE", prior: bool = False) -> str:
+    prior_term = " + ln(c.n_tokens / (SELECT sum(n_tokens) FROM classes))" if prior else ""
+    keep = "WHERE c.n_tokens > 0" if prior else ""
+    return f"""
+WITH {_model_ctes(where)}, {_doc_tf_cte(docs)},
+s AS (SELECT tf.doc_id, c.label, sum(tf.tf * ln((coalesce(k.n, 0) + 1) / (c.n_tokens + (SELECT v FROM v)))) AS score
+      FROM tf CROSS JOIN classes c LEFT JOIN counts k ON k.label = c.label AND k.word = tf.word
+      GROUP BY ALL)
+SELECT d.doc_id, c.label, coalesce(s.score, 0){prior_term} AS score
+FROM ({docs}) d CROSS JOIN classes c LEFT JOIN s ON s.doc_id = d.doc_id AND s.label = c.label
+{keep}
+"""
+
+
+def _best_sql(scores: str) -> str:
+    return f"""
+SELECT doc_id, label AS predicted, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, label ASC) AS rn FROM ({scores}))
+WHERE rn = 1
+"""
+
+
+TEXTS_SQL = "SELECT doc_id, text FROM texts_to_classify"
+HELD_OUT_SQL = "SELECT text_id AS doc_id, text, label FROM training_texts WHERE text_id % 5 = 0"
+TRAIN_PART = "text_id % 5 <> 0"
+
+TRAIN_TEXT_CLASSIFIER_SQL = f"""
+WITH {_model_ctes()}
+SELECT k.label, k.word, k.n, (k.n + 1) / (c.n_tokens + (SELECT v FROM v)) AS p
+FROM counts k JOIN classes c USING (label)
+"""
+CLASS_PRIORS_SQL = f"""
+WITH {_model_ctes()}
+SELECT label, n_tokens, n_tokens / nullif(sum(n_tokens) OVER (), 0) AS prior FROM classes
+"""
+CORPUS_TOTALS_SQL = f"""
+WITH {_model_ctes()}
+SELECT CAST((SELECT sum(n_tokens) FROM classes) AS BIGINT) AS total_tokens, (SELECT v FROM v) AS vocab_size
+"""
+VOCABULARY_SQL = f"WITH {_model_ctes()} SELECT DISTINCT word FROM toks"
+TOP_WORDS_PER_CLASS_SQL = f"""
+WITH {_model_ctes()}
+SELECT label, rank, word, n, p FROM (
+  SELECT k.label, CAST(row_number() OVER (PARTITION BY k.label ORDER BY k.n DESC, k.word ASC) AS INTEGER) AS rank,
+         k.word, k.n, (k.n + 1) / (c.n_tokens + (SELECT v FROM v)) AS p
+  FROM counts k JOIN classes c USING (label))
+WHERE rank <= 20
+"""
+TERM_FREQUENCIES_SQL = f"WITH {_doc_tf_cte(TEXTS_SQL)} SELECT doc_id, word, tf FROM tf"
+DOCUMENT_CLASS_SCORES_SQL = _scores_sql(TEXTS_SQL)
+CLASSIFY_TEXTS_SQL = _best_sql(_scores_sql(TEXTS_SQL))
+CLASSIFY_TEXTS_WITH_PRIOR_SQL = _best_sql(_scores_sql(TEXTS_SQL, prior=True))
+_HELD_OUT_PAIRS_SQL = f"""
+SELECT h.label AS actual, b.predicted FROM ({HELD_OUT_SQL}) h
+JOIN ({_best_sql(_scores_sql("SELECT doc_id, text FROM (" + HELD_OUT_SQL + ")", TRAIN_PART))}) b USING (doc_id)
+"""
+CLASSIFIER_HOLDOUT_ACCURACY_SQL = f"""
+SELECT count(*) AS n, count(*) FILTER (WHERE actual = predicted) AS hits,
+       count(*) - count(*) FILTER (WHERE actual = predicted) AS misses,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE actual = predicted) / count(*) END AS accuracy
+FROM ({_HELD_OUT_PAIRS_SQL})
+"""
+CLASSIFIER_CONFUSION_MATRIX_SQL = f"""
+SELECT actual, predicted, count(*) AS n FROM ({_HELD_OUT_PAIRS_SQL}) GROUP BY ALL
+"""
