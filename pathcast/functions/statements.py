@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Keywords one of which must occur inside a query block for it to count as a
@@ -18,34 +18,57 @@ def _before_last(t: Column, delim: str) -> Column:
     return F.substring(t, F.lit(1), F.length(t) - F.length(F.substring_index(t, delim, -1)) - len(delim))
 
 
-def _last_start(t: Column, needle: str) -> Column:
-    """Number of characters before the last occurrence of ``needle``; -1 when absent."""
-    return F.when(F.instr(t, needle) > 0,
-                  F.length(t) - F.length(F.substring_index(t, needle, -1)) - len(needle)).otherwise(-1)
+def with_statement(df: DataFrame, xml: str = "source_xml", out: str = "sql",
+                   only_found: bool = False) -> DataFrame:
+    """Adds ``out``: the job's SQL statement, ``''`` when it has none, null for null XML.
 
-
-def extract_statement(xml="source_xml") -> Column:
-    """The SQL statement of a job, or ``''`` when it has none (null XML gives null).
+    With ``only_found`` the rows without a (non-empty) statement are dropped.
 
     The statement is the text strictly between the last ``<Query>`` and the
     last ``;</Query>`` of the XML, where that ``<Query>`` is the last one whose
     text up to the ``;</Query>`` still contains select, SELECT, insert or
-    INSERT. That is the match a greedy, line-spanning
-    ``.*<Query>(.*select.*|...);</Query>.*`` pattern finds, computed with a
-    few linear substring searches instead of a backtracking regular
-    expression, whose cost on tens of kilobytes of XML is prohibitive.
+    INSERT. That is the match of a greedy, line-spanning
+    ``.*<Query>(.*select.*|...);</Query>.*`` pattern, computed instead with a
+    few searches that start from the end of the text and stop at the first
+    hit, so the cost is linear in the XML instead of a backtracking regular
+    expression over tens of kilobytes.
+
+    Each step is its own column: the optimizer keeps a projection whose
+    expensive result is used several times instead of inlining it, so every
+    intermediate string is computed once per row.
     """
-    t = F.col(xml) if isinstance(xml, str) else xml
-    body = _before_last(t, STATEMENT_CLOSE)                   # text before the last ;</Query>
-    kw = F.greatest(*[_last_start(body, k) for k in DML_KEYWORDS])   # start of the last keyword
-    head = F.substring(body, F.lit(1), kw)                   # text before that keyword
-    q_end = F.length(head) - F.length(F.substring_index(head, QUERY_OPEN, -1))
-    sql = F.substring(body, q_end + 1, F.length(body))
-    return (F.when(t.isNull(), F.lit(None).cast("string"))
-            .when(F.instr(t, STATEMENT_CLOSE) == 0, F.lit(""))
-            .when(kw < 0, F.lit(""))
-            .when(F.instr(head, QUERY_OPEN) == 0, F.lit(""))
-            .otherwise(sql))
+    t = F.col(xml)
+    tail = F.substring_index(t, STATEMENT_CLOSE, -1)      # text after the last ;</Query>
+    steps = df.withColumns({
+        "_t_len": F.length(t),
+        "_tail_len": F.length(tail),
+    })
+    body = F.when(F.col("_tail_len") < F.col("_t_len"),
+                  F.substring(t, F.lit(1), F.col("_t_len") - F.col("_tail_len") - len(STATEMENT_CLOSE)))
+    steps = steps.withColumn("_body", body).withColumn("_body_len", F.length("_body"))
+    # Characters before the last keyword of the body, -1 when it has none.
+    starts = []
+    for k in DML_KEYWORDS:
+        rest_len = F.length(F.substring_index(F.col("_body"), k, -1))
+        starts.append(F.when(rest_len < F.col("_body_len"), F.col("_body_len") - rest_len - len(k)))
+    steps = steps.withColumn("_kw", F.coalesce(F.greatest(*starts), F.lit(-1)))
+    # Text after the last <Query> that ends before that keyword.
+    after_open = F.substring_index(F.substring(F.col("_body"), F.lit(1), F.col("_kw")), QUERY_OPEN, -1)
+    steps = steps.withColumn("_open_tail_len", F.length(after_open))
+    q_end = F.col("_kw") - F.col("_open_tail_len")
+    missing = F.col("_body").isNull() | (F.col("_kw") < 0) | (F.col("_open_tail_len") >= F.col("_kw"))
+    text = F.substring(F.col("_body"), q_end + 1, F.col("_body_len"))
+    if only_found:
+        # Zero or one statement per row, emitted by an explode rather than a
+        # filter: a filter on the statement would be pushed below these
+        # projections with the whole expression inlined into it.
+        found = F.when(missing | (q_end >= F.col("_body_len")), F.array().cast("array<string>")) \
+            .otherwise(F.array(text))
+        steps = steps.select(*df.columns, F.explode(found).alias(out))
+    else:
+        sql = F.when(t.isNull(), F.lit(None).cast("string")).when(missing, F.lit("")).otherwise(text)
+        steps = steps.withColumn(out, sql)
+    return steps.drop("_t_len", "_tail_len", "_body", "_body_len", "_kw", "_open_tail_len")
 
 
 def has_dml_block(xml="source_xml") -> Column:

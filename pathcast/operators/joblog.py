@@ -17,7 +17,7 @@ from pathcast import KEY
 from pathcast.functions.days import epoch_day
 from pathcast.functions.markers import MARKERS, has_marker, marker_count
 from pathcast.functions.statements import (
-    extract_statement,
+    with_statement,
     first_from_table,
     has_dml_block,
     json_calls,
@@ -75,9 +75,8 @@ def extract_statements(job_log: DataFrame, start: str | None = None, end: str |
     cond = in_days(start, end) & (F.col("status") == FINISHED) & F.col("source_xml").isNotNull()
     if markers is not None:
         cond = cond & has_marker("source_xml", markers)
-    out = job_log.where(cond).select(*keep, "project_name",
-                                     extract_statement("source_xml").alias("sql"), "ds")
-    return filter_statements(out)
+    rows = job_log.where(cond).select(*keep, "project_name", "source_xml", "ds")
+    return with_statement(rows, only_found=True).select(*keep, "project_name", "sql", "ds")
 
 
 def filter_statements(statements: DataFrame, contains: str | None = None) -> DataFrame:
@@ -96,11 +95,11 @@ def normalize_statements(statements: DataFrame) -> DataFrame:
 def statement_extraction_yield(job_log: DataFrame, start: str | None = None,
                                end: str | None = None) -> DataFrame:
     """Per day: finished marker jobs, how many yield a statement, and the share."""
-    sql = extract_statement("source_xml")
-    return (job_log.where(in_days(start, end) & (F.col("status") == FINISHED) & has_marker())
+    candidates = job_log.where(in_days(start, end) & (F.col("status") == FINISHED) & has_marker())
+    return (with_statement(candidates.select("source_xml", "ds"))
             .groupBy("ds")
             .agg(F.count(F.lit(1)).alias("n_candidates"),
-                 F.count_if(sql != "").alias("n_statements"))
+                 F.count_if(F.col("sql") != "").alias("n_statements"))
             .withColumn("yield_ratio", F.col("n_statements") / F.col("n_candidates")))
 
 
