@@ -34,24 +34,24 @@ def prediction_accuracy(actual: DataFrame, predicted: DataFrame, keys: Sequence[
 
     With ``strict`` a key that is missing on either side, or repeated, makes
     the result fail instead of being silently skipped. Empty input gives a
-    null accuracy.
+    null accuracy. The checks are aggregates over the full outer join, so
+    the optimizer cannot narrow the join before they are evaluated.
     """
     a = actual.select(*keys, F.col("label").alias("actual"), F.lit(1).alias("_a"))
     p = predicted.select(*keys, F.col("label").alias("predicted"), F.lit(1).alias("_p"))
     joined = a.join(p, list(keys), "full_outer")
+    both = F.col("_a").isNotNull() & F.col("_p").isNotNull()
+    stats = joined.agg(
+        F.count_if(both).alias("n"),
+        F.count_if(both & (F.col("actual") == F.col("predicted"))).alias("hits"),
+        F.count_if(~both).alias("_unmatched"),
+        (F.count(F.lit(1)) - F.count_distinct(F.struct(*keys))).alias("_repeated"))
+    n = F.col("n")
     if strict:
-        per_key = Window.partitionBy(*keys)
-        joined = joined.withColumn(
-            "_ok", F.when(F.col("_a").isNull() | F.col("_p").isNull()
-                          | (F.count(F.lit(1)).over(per_key) > 1),
-                          F.raise_error(F.lit("actual and predicted keys differ or repeat")))
-            .otherwise(F.lit(True)))
-        joined = joined.where("_ok")
-    matched = joined.where(F.col("_a").isNotNull() & F.col("_p").isNotNull())
-    return (matched.agg(F.count(F.lit(1)).alias("n"),
-                        F.count_if(F.col("actual") == F.col("predicted")).alias("hits"))
-            .withColumn("misses", F.col("n") - F.col("hits"))
-            .withColumn("accuracy", F.try_divide(F.col("hits"), F.col("n"))))
+        bad = (F.col("_unmatched") > 0) | (F.col("_repeated") > 0)
+        n = F.when(bad, F.raise_error(F.lit("actual and predicted keys differ or repeat"))).otherwise(n)
+    return stats.select(n.cast("long").alias("n"), "hits", (F.col("n") - F.col("hits")).alias("misses"),
+                        F.try_divide(F.col("hits"), F.col("n")).alias("accuracy"))
 
 
 def label_balance(labels: DataFrame, label_col: str = "label") -> DataFrame:

@@ -100,13 +100,16 @@ def overwrite_partitions(df: DataFrame, target: str, days: Iterable[str] | None
         for run_dir in _pending_runs(spark, target):
             _apply_staged(spark, target, run_dir, schema)
         run_dir = f"{target}/{STAGING}/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").partitionBy(part).parquet(run_dir)
+        df.hint("rebalance", part).write.mode("errorifexists").partitionBy(part).parquet(run_dir)
         fs.write_text(spark, f"{run_dir}/_DAYS", json.dumps({"days": sorted(named), "partition_col": part}))
         _apply_staged(spark, target, run_dir, schema)
         fs.delete_own(spark, run_dir)
         return
     seen = Observation("written_days")
-    observed = df.observe(seen, F.collect_set(F.col(part).cast("string")).alias("days"))
+    # Rebalancing by the partition column lets adaptive execution write about
+    # one file per day (splitting a day that is too large) instead of one
+    # file per task and day.
+    observed = df.hint("rebalance", part).observe(seen, F.collect_set(F.col(part).cast("string")).alias("days"))
     (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part).parquet(target))
     written = set(seen.get.get("days") or [])

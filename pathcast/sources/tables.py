@@ -15,9 +15,28 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry long text that jobs scan character by character.
+TEXT_HEAVY = ("job_instances", "training_texts", "texts_to_classify")
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the session's cores over all of them.
+
+    A table stored as one file with few row groups gives few tasks, while
+    the per-row string work on it is heavy. A round-robin exchange then
+    costs little; filters and column pruning still happen below it. A large
+    table has more splits than cores and is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one of the known tables with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
+    df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
+    return spread_small_scan(df) if name in TEXT_HEAVY else df
 
 
 def in_days(start: str | None, end: str | None, column: str = "ds") -> Column:
