@@ -31,14 +31,15 @@ def catalog_table_churn(catalog: DataFrame) -> DataFrame:
     added and removed apart without joining snapshots to each other.
     """
     entries = catalog.where(F.col("type").isin(*LISTED_TYPES)).select("ds", "project_name", "name").distinct()
-    # One row per snapshot day (a calendar-sized table), paired with the next one.
+    # One row per snapshot day, paired with the previous and next ones; the
+    # joins on it are left to adaptive execution, which broadcasts it when small.
     days = entries.select("ds").distinct()
     nxt = days.select("ds", F.lead("ds").over(Window.orderBy("ds")).alias("next_ds"),
                       F.lag("ds").over(Window.orderBy("ds")).alias("prev_ds"))
-    current = entries.join(F.broadcast(nxt.select("ds", "prev_ds")), "ds") \
+    current = entries.join(nxt.select("ds", "prev_ds"), "ds") \
         .where(F.col("prev_ds").isNotNull()) \
         .select("ds", "project_name", "name", F.lit(1).alias("cur"), F.lit(0).alias("prev"))
-    previous = entries.join(F.broadcast(nxt.select("ds", "next_ds")), "ds") \
+    previous = entries.join(nxt.select("ds", "next_ds"), "ds") \
         .where(F.col("next_ds").isNotNull()) \
         .select(F.col("next_ds").alias("ds"), "project_name", "name", F.lit(0).alias("cur"),
                 F.lit(1).alias("prev"))

@@ -95,10 +95,12 @@ def previous_day_forecast_accuracy(clean: DataFrame, start: str, end: str,
     days = rows.sparkSession.range(1).select(F.explode(day_array(start, end)).alias("ds")) \
         .where(F.col("ds") > start)
     flips = F.col("p_today") + F.col("p_yesterday") - 2 * F.col("p_both")
-    return (days.join(per_day, "ds", "left").na.fill(0, ["p_today", "p_yesterday", "p_both"])
-            .select("ds", universe.alias("n"), (universe - flips).alias("hits"),
-                    F.try_divide(universe - flips, universe).alias("accuracy"),
-                    F.col("p_today").cast("long").alias("n_cacheable")))
+    # The universe size is a scalar subquery; it is projected once and reused.
+    counted = (days.join(per_day, "ds", "left").na.fill(0, ["p_today", "p_yesterday", "p_both"])
+               .select("ds", universe.alias("n"), flips.alias("_flips"), "p_today"))
+    return counted.select("ds", "n", (F.col("n") - F.col("_flips")).alias("hits"),
+                          F.try_divide(F.col("n") - F.col("_flips"), F.col("n")).alias("accuracy"),
+                          F.col("p_today").cast("long").alias("n_cacheable"))
 
 
 def label_stability(clean: DataFrame, start: str, end: str, min_count: int = MIN_CACHE_COUNT) -> DataFrame:
