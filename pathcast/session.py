@@ -20,6 +20,9 @@ RECOMMENDED_CONF = {
 }
 
 OUTPUT_DIR_CONF = "pathcast.output.dir"
+# Version of the layout of written tables and streaming checkpoints; a change
+# of layout gets a fresh folder instead of resuming from incompatible state.
+LAYOUT_VERSION = "v2"
 
 
 def build_session(master: str | None = None, app_name: str = "pathcast", **conf) -> SparkSession:
@@ -57,12 +60,14 @@ def output_root(spark: SparkSession, source_dir: str | None = None) -> str:
 
     ``pathcast.output.dir`` wins when set; otherwise a ``pathcast-tables``
     folder beside the checkpoints. Tables derived from different source folders
-    get different subfolders, so runs over different inputs never mix.
+    get different subfolders, so runs over different inputs never mix, and
+    every layout version has its own folder.
     """
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
         base = checkpoint_dir(spark)
         root = base.rstrip("/") + "/pathcast-tables"
+    root = f"{root.rstrip('/')}/{LAYOUT_VERSION}"
     if source_dir is not None:
         tag = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
         root = f"{root}/src-{tag}"
