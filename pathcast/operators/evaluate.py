@@ -209,3 +209,57 @@ def accuracy_by(compared: DataFrame, *group: str) -> DataFrame:
             .withColumn("accuracy", F.try_divide(F.col("hits"), F.col("n")))
             .withColumn("n_not_cacheable", F.col("n") - F.col("n_cacheable"))
             .withColumn("cacheable_ratio", F.try_divide(F.col("n_cacheable"), F.col("n"))))
+
+
+def forecast_labels(clean: DataFrame, start: str, end: str, half_life_days: float = 7.0,
+                    min_count: int = MIN_CACHE_COUNT) -> DataFrame:
+    """Forecast each path's worth-caching label for the day after ``end``.
+
+    The score is the exponentially weighted share of positive days in
+    ``start..end`` (a day is positive when the path was read at least
+    ``min_count`` times; unread days count as negative), with weight
+    ``0.5 ** (age / half_life_days)`` where ``end`` has age 0. The label is 1
+    when the score reaches one half. Only read path-days are touched, and
+    the weights' total is a constant of the window.
+    """
+    from pathcast.functions.days import days_between
+
+    n_days = len(days_between(start, end))
+    total_weight = sum(0.5 ** (age / half_life_days) for age in range(n_days))
+    daily = daily_path_totals(clean, start, end)
+    age = F.datediff(F.to_date(F.lit(end), "yyyyMMdd"), F.to_date("ds", "yyyyMMdd"))
+    weight = F.pow(F.lit(0.5), age / F.lit(half_life_days))
+    positive = F.col(COUNT) >= min_count
+    return (daily.groupBy("full_json_path")
+            .agg((F.sum(F.when(positive, weight).otherwise(0.0)) / total_weight).alias("score"))
+            .select("full_json_path", next_day(F.lit(end)).alias("ds"), "score",
+                    (F.col("score") >= 0.5).cast("int").alias("label")))
+
+
+def forecast_holdout_accuracy(clean: DataFrame, start: str, end: str, half_life_days: float = 7.0,
+                              min_count: int = MIN_CACHE_COUNT) -> DataFrame:
+    """Accuracy of ``forecast_labels`` on the day after ``end``, beside the previous-day baseline.
+
+    The compared paths are those the forecast covers (read in the window);
+    a path not read on the forecast day has actual label 0. The baseline
+    predicts each path's label on ``end`` itself.
+    """
+    from datetime import timedelta
+
+    from pathcast.functions.days import check_day
+
+    target = (check_day(end) + timedelta(days=1)).strftime("%Y%m%d")
+    forecast = forecast_labels(clean, start, end, half_life_days, min_count)
+    day_after = daily_path_totals(clean, target, target) \
+        .select("full_json_path", (F.col(COUNT) >= min_count).cast("int").alias("actual"))
+    last_day = daily_path_totals(clean, end, end) \
+        .select("full_json_path", (F.col(COUNT) >= min_count).cast("int").alias("baseline"))
+    joined = (forecast.join(day_after, "full_json_path", "left").join(last_day, "full_json_path", "left")
+              .na.fill(0, ["actual", "baseline"]))
+    return (joined.groupBy("ds")
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.count_if(F.col("label") == F.col("actual")).alias("hits"),
+                 F.count_if(F.col("baseline") == F.col("actual")).alias("baseline_hits"),
+                 F.count_if(F.col("actual") == 1).alias("n_cacheable"))
+            .withColumn("accuracy", F.try_divide(F.col("hits"), F.col("n")))
+            .withColumn("baseline_accuracy", F.try_divide(F.col("baseline_hits"), F.col("n"))))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathcast.functions.days import days_between
 from pathcast.operators import evaluate
 from pathcast.plans import RECENT_PERIOD, SPAN
 from pathcast.plans.reads import cleaned_reads
@@ -90,30 +89,22 @@ def forecast_cache_labels(spark: SparkSession, source_dir: str, start: str = REC
                           out_dir: str | None = None) -> DataFrame:
     """Forecast each path's worth-caching label for the day after ``end``.
 
-    The forecast is an exponentially weighted share of recent positive days
-    (a day is positive when the path was read at least twice; unread days
-    count as negative), with weight ``0.5 ** (age / half_life_days)``; the
-    label is 1 when the share reaches one half. Only positive path-days are
-    materialised, and the forecast is exported as ``path^^label`` lines, the
-    format the scorer reads.
+    See ``evaluate.forecast_labels``: an exponentially weighted share of
+    recent positive days, labelled 1 from one half. The forecast is saved and
+    exported as ``path^^label`` lines, the format the scorer reads.
     """
     root = _root(spark, source_dir, out_dir)
-    days = days_between(start, end)
-    total_weight = sum(0.5 ** ((len(days) - 1 - i) / half_life_days) for i in range(len(days)))
-    daily = evaluate.daily_path_totals(cleaned_reads(spark, source_dir, start, end), start, end)
-    age = F.datediff(F.to_date(F.lit(end), "yyyyMMdd"), F.to_date("ds", "yyyyMMdd"))
-    weight = F.pow(F.lit(0.5), age / F.lit(half_life_days))
-    positive = F.col("json_path_count") >= evaluate.MIN_CACHE_COUNT
-    target_day = F.date_format(F.date_add(F.to_date(F.lit(end), "yyyyMMdd"), 1), "yyyyMMdd")
-    scores = (daily.groupBy("full_json_path")
-              .agg((F.sum(F.when(positive, weight).otherwise(0.0)) / total_weight).alias("score"))
-              .select("full_json_path", target_day.alias("ds"), "score",
-                      (F.col("score") >= 0.5).cast("int").alias("label")))
-    saved = materialize(scores, f"{root}/forecast_labels")
+    clean = cleaned_reads(spark, source_dir, start, end)
+    saved = materialize(evaluate.forecast_labels(clean, start, end, half_life_days), f"{root}/forecast_labels")
     write_delimited(saved, f"{root}/forecast_lines", "^^", ["full_json_path", "label"])
     return saved
 
 
+def forecast_holdout_accuracy(spark: SparkSession, source_dir: str, start: str = RECENT_PERIOD[0],
+                              end: str = RECENT_PERIOD[1], half_life_days: float = 7.0) -> DataFrame:
+    """Accuracy of the forecast on the day after the window, beside the previous-day baseline."""
+    clean = cleaned_reads(spark, source_dir, *SPAN)
+    return evaluate.forecast_holdout_accuracy(clean, start, end, half_life_days)
 
 
 # DuckDB SQL stating the results of the jobs above over the source tables (as
