@@ -123,17 +123,19 @@ def append_partition(df: DataFrame, target: str, ds: str) -> None:
      .partitionBy("ds").parquet(target))
 
 
-def materialize(df: DataFrame, target: str, mode: str = "overwrite") -> DataFrame:
+def materialize(df: DataFrame, target: str, mode: str = "overwrite", in_place: bool = False) -> DataFrame:
     """Store ``df`` as an unpartitioned table and return it read back (S6).
 
     ``mode`` is ``error`` (create), ``ignore`` (create if absent) or
-    ``overwrite`` (replace). The write goes to a fresh folder first, so the
-    source may be the target itself.
+    ``overwrite`` (replace). Spark refuses to overwrite a path that the same
+    plan reads, so a ``df`` computed from the target itself needs
+    ``in_place=True``: it is then written to a fresh folder first and copied
+    over the target from there.
     """
     spark = df.sparkSession
     if mode not in ("error", "errorifexists", "ignore", "overwrite"):
         raise ValueError(f"unknown mode {mode}")
-    if mode == "overwrite":
+    if mode == "overwrite" and in_place:
         staged = f"{target}.{uuid.uuid4().hex}.tmp"
         df.write.mode("errorifexists").parquet(staged)
         spark.read.schema(df.schema).parquet(staged).write.mode("overwrite").parquet(target)

@@ -75,7 +75,7 @@ def test_materialize_modes(spark, scratch_dir):
     materialize(spark.createDataFrame([(2, "a")], SCHEMA), t, "ignore")
     assert [tuple(r) for r in spark.read.parquet(t).collect()] == [(1, "a")]
     # Overwrite from the target itself.
-    again = materialize(spark.read.parquet(t).withColumn("v", F.col("v") + 10), t, "overwrite")
+    again = materialize(spark.read.parquet(t).withColumn("v", F.col("v") + 10), t, "overwrite", in_place=True)
     assert [tuple(r) for r in again.collect()] == [(11, "a")]
 
 
