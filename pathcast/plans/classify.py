@@ -21,13 +21,13 @@ def texts(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "texts_to_classify")
 
 
-def model_path(spark: SparkSession, source_dir: str, out_dir: str | None = None, name: str = "word_model") -> str:
+def _model_path(spark: SparkSession, source_dir: str, out_dir: str | None = None, name: str = "word_model") -> str:
     return f"{out_dir or output_root(spark, source_dir)}/{name}"
 
 
 def train_text_classifier(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train on the whole corpus, save the model (replacing an earlier one), return its likelihoods."""
-    return train_and_save(corpus(spark, source_dir), model_path(spark, source_dir, out_dir)).likelihoods
+    return train_and_save(corpus(spark, source_dir), _model_path(spark, source_dir, out_dir)).likelihoods
 
 
 def _lazy_model(spark: SparkSession, source_dir: str) -> tm.WordModel:
@@ -55,7 +55,7 @@ def term_frequencies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _saved_model(spark: SparkSession, source_dir: str, out_dir: str | None) -> tm.WordModel:
-    path = model_path(spark, source_dir, out_dir)
+    path = _model_path(spark, source_dir, out_dir)
     train_and_save(corpus(spark, source_dir), path)
     return load_model(spark, path)
 
@@ -80,7 +80,7 @@ def classify_texts_with_prior(spark: SparkSession, source_dir: str, out_dir: str
 def _holdout_predictions(spark: SparkSession, source_dir: str, out_dir: str | None) -> DataFrame:
     rows = corpus(spark, source_dir)
     held = F.col("text_id") % HOLDOUT_MODULUS == 0
-    path = model_path(spark, source_dir, out_dir, "word_model_holdout")
+    path = _model_path(spark, source_dir, out_dir, "word_model_holdout")
     train_and_save(rows.where(~held), path)
     model = load_model(spark, path)
     docs = rows.where(held).select(F.col("text_id").alias("doc_id"), "text", "label")
