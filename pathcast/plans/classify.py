@@ -56,7 +56,7 @@ def term_frequencies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _saved_model(spark: SparkSession, source_dir: str, out_dir: str | None) -> tm.WordModel:
     path = _model_path(spark, source_dir, out_dir)
-    train_and_save(corpus(spark, source_dir), path)
+    train_and_save(corpus(spark, source_dir), path, reuse=True)
     return load_model(spark, path)
 
 
@@ -81,7 +81,7 @@ def _holdout_predictions(spark: SparkSession, source_dir: str, out_dir: str | No
     rows = corpus(spark, source_dir)
     held = F.col("text_id") % HOLDOUT_MODULUS == 0
     path = _model_path(spark, source_dir, out_dir, "word_model_holdout")
-    train_and_save(rows.where(~held), path)
+    train_and_save(rows.where(~held), path, reuse=True)
     model = load_model(spark, path)
     docs = rows.where(held).select(F.col("text_id").alias("doc_id"), "text", "label")
     predicted = tm.classify(tm.score_documents(docs.select("doc_id", "text"), model))

@@ -56,3 +56,15 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def fingerprint(spark: SparkSession, paths) -> str:
+    """SHA-1 of the sorted (path, size, modification time) of files; changes when any input does."""
+    import hashlib
+
+    digest = hashlib.sha1()
+    for path in sorted(paths):
+        fs_, p = _fs_path(spark, path)
+        status = fs_.getFileStatus(p)
+        digest.update(f"{path}\t{status.getLen()}\t{status.getModificationTime()}\n".encode("utf-8"))
+    return digest.hexdigest()

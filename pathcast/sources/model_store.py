@@ -16,6 +16,7 @@ from pathcast.operators.text_model import (
     word_likelihoods,
 )
 from pathcast.session import checkpoint_dir
+from pathcast.sources import fs
 from pathcast.sources.sinks import materialize
 
 
@@ -26,19 +27,42 @@ def save_model(model: WordModel, path: str) -> WordModel:
                      materialize(model.likelihoods, f"{path}/likelihoods"))
 
 
-def train_and_save(corpus: DataFrame, path: str, text_col: str = "text") -> WordModel:
+def _fingerprint(corpus: DataFrame) -> str | None:
+    """Fingerprint of the corpus plan and its input files; None when it reads no files."""
+    import hashlib
+    import re
+
+    files = corpus.inputFiles()
+    if not files:
+        return None
+    plan = corpus._jdf.queryExecution().optimizedPlan().toString()
+    plan = re.sub(r"#\d+L?", "", plan)          # expression ids differ between sessions
+    return fs.fingerprint(corpus.sparkSession, files) + hashlib.sha1(plan.encode("utf-8")).hexdigest()
+
+
+def train_and_save(corpus: DataFrame, path: str, text_col: str = "text", reuse: bool = False) -> WordModel:
     """Train on a ``label, text`` corpus and save the model under ``path``.
 
     The (label, word) counts are checkpointed to the shared checkpoint folder
     once, and each saved table is built from the ones saved before it, so
     the corpus is tokenized twice (token counts and class sizes) and never
     again for the vocabulary or the likelihoods.
+
+    With ``reuse`` a model saved earlier from the same corpus (same input
+    files, sizes and modification times, and the same plan) is loaded
+    instead of trained again; otherwise any earlier model is replaced.
     """
-    checkpoint_dir(corpus.sparkSession)
+    spark = corpus.sparkSession
+    stamp = _fingerprint(corpus)
+    if reuse and stamp is not None and fs.read_text(spark, f"{path}/_FINGERPRINT") == stamp:
+        return load_model(spark, path)
+    checkpoint_dir(spark)
     counts = word_counts(corpus, text_col).checkpoint()
     classes = materialize(class_priors(class_token_counts(corpus, text_col)), f"{path}/classes")
     totals = materialize(corpus_totals(classes, counts), f"{path}/totals")
     likelihoods = materialize(word_likelihoods(counts, classes, totals), f"{path}/likelihoods")
+    if stamp is not None:
+        fs.write_text(spark, f"{path}/_FINGERPRINT", stamp)
     return WordModel(classes, totals, likelihoods)
 
 

@@ -138,3 +138,24 @@ def test_scores_match_the_textbook_form(spark):
         for c in nc:
             want = sum(math.log((n.get((c, w), 0) + 1) / (nc[c] + v)) for w in ws)
             assert got[(doc, c)] == pytest.approx(want, rel=1e-12)
+
+
+def test_saved_model_is_reused_only_for_the_same_corpus(spark, scratch_dir):
+    import time
+
+    src = f"{scratch_dir}/corpus"
+    spark.createDataFrame([("p", "a b"), ("q", "c")], "label string, text string").write.parquet(src)
+    path = f"{scratch_dir}/model"
+    train_and_save(spark.read.parquet(src), path)
+    stamp = open(f"{path}/_FINGERPRINT").read()
+    train_and_save(spark.read.parquet(src), path, reuse=True)
+    assert open(f"{path}/_FINGERPRINT").read() == stamp
+    # A different plan over the same files trains again.
+    only_p = spark.read.parquet(src).where("label = 'p'")
+    assert [r.label for r in train_and_save(only_p, path, reuse=True).classes.collect()] == ["p"]
+    only_q = spark.read.parquet(src).where("label = 'q'")
+    assert [r.label for r in train_and_save(only_q, path, reuse=True).classes.collect()] == ["q"]
+    time.sleep(1.1)
+    spark.createDataFrame([("z", "d")], "label string, text string").write.mode("overwrite").parquet(src)
+    model = train_and_save(spark.read.parquet(src), path, reuse=True)
+    assert [r.label for r in model.classes.collect()] == ["z"]
