@@ -103,6 +103,28 @@ def classifier_confusion_matrix(spark: SparkSession, source_dir: str, out_dir: s
     return pairs.groupBy(F.col("label").alias("actual"), "predicted").agg(F.count(F.lit(1)).alias("n"))
 
 
+def classifier_class_metrics(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per class of the held-out texts: support, predictions, precision, recall and F1.
+
+    Every label that is a true or a predicted class of some held-out text has
+    a row; ratios with a zero denominator are null.
+    """
+    pairs = _holdout_predictions(spark, source_dir, out_dir)
+    events = (pairs.select(F.col("label").alias("cls"), F.lit(1).alias("a"), F.lit(0).alias("p"),
+                           (F.col("label") == F.col("predicted")).cast("int").alias("tp"))
+              .unionByName(pairs.select(F.col("predicted").alias("cls"), F.lit(0).alias("a"),
+                                        F.lit(1).alias("p"), F.lit(0).alias("tp"))))
+    per_class = events.groupBy(F.col("cls").alias("label")).agg(
+        F.sum("a").cast("long").alias("n_actual"), F.sum("p").cast("long").alias("n_predicted"),
+        F.sum("tp").cast("long").alias("true_positives"))
+    precision = F.try_divide(F.col("true_positives"), F.col("n_predicted"))
+    recall = F.try_divide(F.col("true_positives"), F.col("n_actual"))
+    return per_class.select(
+        "label", "n_actual", "n_predicted", "true_positives", precision.alias("precision"),
+        recall.alias("recall"),
+        F.try_divide(2 * F.col("true_positives"), F.col("n_actual") + F.col("n_predicted")).alias("f1"))
+
+
 def top_words_per_class(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent words of each class with their likelihoods."""
     return tm.top_words(_lazy_model(spark, source_dir), k)
@@ -215,3 +237,17 @@ FROM ({_HELD_OUT_PAIRS_SQL})
 CLASSIFIER_CONFUSION_MATRIX_SQL = f"""
 SELECT actual, predicted, count(*) AS n FROM ({_HELD_OUT_PAIRS_SQL}) GROUP BY ALL
 """
+CLASSIFIER_CLASS_METRICS_SQL = f"""
+WITH p AS ({_HELD_OUT_PAIRS_SQL}),
+c AS (SELECT actual AS label FROM p UNION SELECT predicted FROM p),
+m AS (SELECT label,
+             (SELECT count(*) FROM p WHERE actual = c.label) AS n_actual,
+             (SELECT count(*) FROM p WHERE predicted = c.label) AS n_predicted,
+             (SELECT count(*) FROM p WHERE actual = c.label AND predicted = c.label) AS true_positives
+      FROM c)
+SELECT label, n_actual, n_predicted, true_positives,
+       CASE WHEN n_predicted > 0 THEN true_positives / n_predicted END AS precision,
+       CASE WHEN n_actual > 0 THEN true_positives / n_actual END AS recall,
+       CASE WHEN n_actual + n_predicted > 0 THEN 2 * true_positives / (n_actual + n_predicted) END AS f1
+FROM m
+"""
