@@ -44,7 +44,9 @@ def _close(a, b) -> bool:
 def same_rows(spark_rows, duck_rows, columns) -> tuple[bool, str]:
     if len(spark_rows) != len(duck_rows):
         return False, f"row counts differ: spark {len(spark_rows)} duckdb {len(duck_rows)}"
-    key = lambda r: tuple(_norm(v) for v in r)
+    def key(r):
+        return tuple(_norm(v) for v in r)
+
     a = sorted((tuple(r) for r in spark_rows), key=key)
     b = sorted((tuple(r) for r in duck_rows), key=key)
     for i, (x, y) in enumerate(zip(a, b)):

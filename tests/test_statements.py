@@ -3,7 +3,6 @@
 import random
 import re
 
-from pyspark.sql import functions as F
 
 from pathcast.functions.markers import has_marker, marker_count
 from pathcast.functions.statements import first_from_table, has_dml_block, json_calls, normalize_sql, with_statement
