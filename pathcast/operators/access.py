@@ -22,12 +22,12 @@ DEFAULT_BANDS = ((1, 1), (2, 4), (5, 5), (6, 10), (11, None))
 
 
 def trim_keys(path_access: DataFrame) -> DataFrame:
-    """Key parts without leading and trailing spaces (A1)."""
+    """Key parts without leading and trailing spaces."""
     return path_access.withColumns({k: trimmed(k) for k in KEY})
 
 
 def merge_duplicates(path_access: DataFrame) -> DataFrame:
-    """One row per key and day: counts summed, ``frequency`` averaged unweighted (A2).
+    """One row per key and day: counts summed, ``frequency`` averaged unweighted.
 
     The average skips null frequencies and is null when all are null.
     """
@@ -37,12 +37,12 @@ def merge_duplicates(path_access: DataFrame) -> DataFrame:
 
 
 def clean_path_reads(path_reads: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
-    """Trimmed keys and one row per key and day (A1 then A2); cleaning twice changes nothing."""
+    """Trimmed keys and one row per key and day; cleaning twice changes nothing."""
     return merge_duplicates(trim_keys(path_reads.where(in_days(start, end))))
 
 
 def count_histogram(clean: DataFrame, ds: str) -> DataFrame:
-    """For one day: rows per distinct count and their share of the day's rows (A3)."""
+    """For one day: rows per distinct count and their share of the day's rows."""
     day = clean.where(F.col("ds") == ds).select(COUNT)
     total = day.agg(F.count(F.lit(1))).scalar()
     return (day.groupBy(COUNT).agg(F.count(F.lit(1)).alias("kind_summary"))
@@ -50,7 +50,7 @@ def count_histogram(clean: DataFrame, ds: str) -> DataFrame:
 
 
 def count_bands(clean: DataFrame, ds: str, bands: Sequence[tuple] = DEFAULT_BANDS) -> DataFrame:
-    """For one day: rows whose count lies in each inclusive band; empty bands report 0 (A4)."""
+    """For one day: rows whose count lies in each inclusive band; empty bands report 0."""
     c = F.col(COUNT)
     day = clean.where(F.col("ds") == ds)
     aggs = []
@@ -66,7 +66,7 @@ def count_bands(clean: DataFrame, ds: str, bands: Sequence[tuple] = DEFAULT_BAND
 
 
 def recurring_paths(clean: DataFrame, days: Sequence[str], lo: int = 5, hi: int = 10) -> DataFrame:
-    """Keys read on all given days whose first-day count is in (lo, hi] (A5).
+    """Keys read on all given days whose first-day count is in (lo, hi].
 
     Equivalent to an inner self-join on the key for every day (so duplicate
     rows multiply and null key parts never match), computed as one grouped
@@ -85,7 +85,7 @@ def recurring_paths(clean: DataFrame, days: Sequence[str], lo: int = 5, hi: int
 
 
 def top_paths(clean: DataFrame, ds: str, k: int = 10) -> DataFrame:
-    """The ``k`` most-read paths of a day, ties by key ascending (nulls first), ranked (A6)."""
+    """The ``k`` most-read paths of a day, ties by key ascending (nulls first), ranked."""
     order = [F.col(COUNT).desc(), *[F.col(c).asc_nulls_first() for c in KEY]]
     top = clean.where(F.col("ds") == ds).orderBy(*order).limit(k)
     # The ranking window only ever sees the k rows that survived the top-k.
@@ -94,7 +94,7 @@ def top_paths(clean: DataFrame, ds: str, k: int = 10) -> DataFrame:
 
 
 def column_totals(clean: DataFrame, ds: str) -> DataFrame:
-    """For one day: reads and rows per JSON column, largest first (A7)."""
+    """For one day: reads and rows per JSON column, largest first."""
     cols = ("project_name", "table_name", "col_name")
     return (clean.where(F.col("ds") == ds).groupBy(*cols)
             .agg(F.sum(COUNT).cast("long").alias("col_count"), F.count(F.lit(1)).alias("n_paths"))

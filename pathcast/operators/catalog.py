@@ -11,13 +11,13 @@ LISTED_TYPES = ("TABLE", "VIEW")
 
 
 def catalog_snapshot(catalog: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
-    """Rows of type exactly TABLE or VIEW, columns unchanged, repeats kept (L8)."""
+    """Rows of type exactly TABLE or VIEW, columns unchanged, repeats kept."""
     return (catalog.where(in_days(start, end) & F.col("type").isin(*LISTED_TYPES))
             .select("project_name", "name", "type", "raw_meta", "ds"))
 
 
 def catalog_lookup(catalog: DataFrame, ds: str, project_name: str, name: str) -> DataFrame:
-    """``raw_meta`` of one table or view on one snapshot day, exact match (L9)."""
+    """``raw_meta`` of one table or view on one snapshot day, exact match."""
     return (catalog.where((F.col("ds") == ds) & (F.col("project_name") == project_name)
                           & (F.col("name") == name) & F.col("type").isin(*LISTED_TYPES))
             .select("raw_meta"))

@@ -17,12 +17,12 @@ MIN_CACHE_COUNT = 2   # a path is worth caching on a day it is read at least twi
 
 
 def cache_labels(series: DataFrame, min_count: int = MIN_CACHE_COUNT) -> DataFrame:
-    """Adds ``label`` = 1 when the day's count is at least ``min_count`` (E1)."""
+    """Adds ``label`` = 1 when the day's count is at least ``min_count``."""
     return series.withColumn("label", (F.col(COUNT) >= min_count).cast("int"))
 
 
 def holdout_split(series: DataFrame, end: str, min_count: int = MIN_CACHE_COUNT):
-    """Split a series at ``end``: earlier days are history, ``end`` becomes labels (E2)."""
+    """Split a series at ``end``: earlier days are history, ``end`` becomes labels."""
     history = series.where(F.col("ds") < end)
     labels = cache_labels(series.where(F.col("ds") == end), min_count).select("full_json_path", "label")
     return history, labels
@@ -30,7 +30,7 @@ def holdout_split(series: DataFrame, end: str, min_count: int = MIN_CACHE_COUNT)
 
 def prediction_accuracy(actual: DataFrame, predicted: DataFrame, keys: Sequence[str],
                         strict: bool = True) -> DataFrame:
-    """Hits, misses and accuracy of predicted against actual labels joined by key (E3).
+    """Hits, misses and accuracy of predicted against actual labels joined by key.
 
     With ``strict`` a key that is missing on either side, or repeated, makes
     the result fail instead of being silently skipped. Empty input gives a
@@ -55,7 +55,7 @@ def prediction_accuracy(actual: DataFrame, predicted: DataFrame, keys: Sequence[
 
 
 def label_balance(labels: DataFrame, label_col: str = "label") -> DataFrame:
-    """Counts and share of positive (worth caching) labels (E4)."""
+    """Counts and share of positive (worth caching) labels."""
     return (labels.agg(F.count_if(F.col(label_col) == 1).alias("n_cacheable"),
                        F.count_if(F.col(label_col) != 1).alias("n_not_cacheable"))
             .withColumn("cacheable_ratio",

@@ -32,7 +32,7 @@ LOG_COLUMNS = ("project_name", "id", "job_name", "owner_kp", "owner_name", "stat
 
 def job_usage(job_log: DataFrame, start: str | None = None, end: str | None = None,
               markers: Sequence[str] = MARKERS, status: str = FINISHED) -> DataFrame:
-    """Finished jobs whose XML calls the JSON-path function, with ``json_count`` (L1).
+    """Finished jobs whose XML calls the JSON-path function, with ``json_count``.
 
     Every column of the log is kept; repeated rows stay repeated.
     """
@@ -45,20 +45,20 @@ def job_usage(job_log: DataFrame, start: str | None = None, end: str | None = No
 
 def heavy_jobs(job_log: DataFrame, ds: str, over: int = 10,
                markers: Sequence[str] = MARKERS) -> DataFrame:
-    """Names of one day's jobs, any status, with more than ``over`` marker calls (L2)."""
+    """Names of one day's jobs, any status, with more than ``over`` marker calls."""
     return (job_log.where((F.col("ds") == ds) & (marker_count("source_xml", markers) > over))
             .select("job_name"))
 
 
 def daily_marker_jobs(job_log: DataFrame, start: str | None = None, end: str | None = None,
                       markers: Sequence[str] = MARKERS) -> DataFrame:
-    """Job-log rows per day, any status, whose XML holds a marker (L3)."""
+    """Job-log rows per day, any status, whose XML holds a marker."""
     return (job_log.where(in_days(start, end) & has_marker("source_xml", markers))
             .groupBy("ds").agg(F.count(F.lit(1)).alias("n_jobs")))
 
 
 def daily_dml_jobs(job_log: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
-    """Finished jobs per day whose XML holds a select or insert inside a query block (L4)."""
+    """Finished jobs per day whose XML holds a select or insert inside a query block."""
     return (job_log.where(in_days(start, end) & (F.col("status") == FINISHED)
                           & has_dml_block("source_xml"))
             .groupBy("ds").agg(F.count(F.lit(1)).alias("n_jobs")))
@@ -66,7 +66,7 @@ def daily_dml_jobs(job_log: DataFrame, start: str | None = None, end: str | None
 
 def extract_statements(job_log: DataFrame, start: str | None = None, end: str | None = None,
                        markers: Sequence[str] | None = MARKERS, keep: Sequence[str] = ()) -> DataFrame:
-    """Non-empty SQL statements of finished jobs, one per job row at most (L5, L6).
+    """Non-empty SQL statements of finished jobs, one per job row at most.
 
     ``markers=None`` keeps every finished job with XML (all DML); otherwise
     only jobs whose XML holds a marker. ``keep`` carries extra log columns,
@@ -80,7 +80,7 @@ def extract_statements(job_log: DataFrame, start: str | None = None, end: str |
 
 
 def filter_statements(statements: DataFrame, contains: str | None = None) -> DataFrame:
-    """Drops null and empty statements; optionally keeps those holding a substring (L6)."""
+    """Drops null and empty statements; optionally keeps those holding a substring."""
     cond = F.col("sql").isNotNull() & (F.col("sql") != "")
     if contains is not None:
         cond = cond & F.col("sql").contains(contains)
@@ -88,7 +88,7 @@ def filter_statements(statements: DataFrame, contains: str | None = None) -> Dat
 
 
 def normalize_statements(statements: DataFrame) -> DataFrame:
-    """Statements cleaned for a SQL parser (L7); see ``normalize_sql``."""
+    """Statements cleaned for a SQL parser; see ``normalize_sql``."""
     return statements.withColumn("sql", normalize_sql("sql"))
 
 
@@ -217,7 +217,7 @@ def job_log_quality_report(job_log: DataFrame, start: str | None = None,
 
 
 def job_path_access(statements: DataFrame) -> DataFrame:
-    """Calls per job, day and JSON path, with the path's share of its column's calls (L10).
+    """Calls per job, day and JSON path, with the path's share of its column's calls.
 
     ``statements`` has ``job_id``, ``project_name``, ``sql`` and ``ds``. A job
     repeated with the same id and day counts once. The table is the one after
@@ -249,7 +249,7 @@ def job_path_access(statements: DataFrame) -> DataFrame:
 
 
 def daily_path_access(job_path_access_df: DataFrame) -> DataFrame:
-    """Daily calls per JSON path over all jobs, with its share of the column's calls (L11)."""
+    """Daily calls per JSON path over all jobs, with its share of the column's calls."""
     daily = (job_path_access_df.groupBy(*KEY, "ds")
              .agg(F.sum("json_path_count").cast("long").alias("json_path_count")))
     per_column = Window.partitionBy("project_name", "table_name", "col_name", "ds")

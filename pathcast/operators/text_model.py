@@ -37,7 +37,7 @@ class WordModel:
 
 
 def tokenize(df: DataFrame, text_col: str = "text", mode: str = "space") -> DataFrame:
-    """One row per token, in column ``word`` (T1)."""
+    """One row per token, in column ``word``."""
     return df.select(*[c for c in df.columns if c != text_col],
                      F.explode(tokens(text_col, mode)).alias("word"))
 
@@ -49,7 +49,7 @@ def word_counts(corpus: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def class_token_counts(corpus: DataFrame, text_col: str = "text") -> DataFrame:
-    """``N_c`` per label (T2), including labels whose texts give no token.
+    """``N_c`` per label, including labels whose texts give no token.
 
     Counted per text from the size of its token array, so no token rows are
     needed.
@@ -59,25 +59,25 @@ def class_token_counts(corpus: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def vocabulary(counts: DataFrame) -> DataFrame:
-    """Distinct words over all classes (T3)."""
+    """Distinct words over all classes."""
     return counts.select("word").distinct()
 
 
 def corpus_totals(classes: DataFrame, counts: DataFrame) -> DataFrame:
-    """One row: ``total_tokens`` N and the exact ``vocab_size`` V (T4)."""
+    """One row: ``total_tokens`` N and the exact ``vocab_size`` V."""
     total = classes.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)).cast("long")).scalar()
     return counts.agg(F.count_distinct("word").alias("vocab_size")) \
         .select(total.alias("total_tokens"), "vocab_size")
 
 
 def class_priors(classes: DataFrame) -> DataFrame:
-    """``N_c`` with its token-share prior ``N_c / N``; null priors when N is 0 (T5)."""
+    """``N_c`` with its token-share prior ``N_c / N``; null priors when N is 0."""
     total = classes.agg(F.sum("n_tokens")).scalar()
     return classes.select("label", "n_tokens", F.try_divide(F.col("n_tokens"), total).alias("prior"))
 
 
 def word_likelihoods(counts: DataFrame, classes: DataFrame, totals: DataFrame) -> DataFrame:
-    """``p(w|c) = (n+1)/(N_c+V)`` for every seen (label, word) pair (T6)."""
+    """``p(w|c) = (n+1)/(N_c+V)`` for every seen (label, word) pair."""
     v = totals.select("vocab_size").scalar()
     return (counts.join(classes.select("label", "n_tokens"), "label")
             .select("label", "word", "n",
@@ -93,7 +93,7 @@ def train(corpus: DataFrame, text_col: str = "text") -> WordModel:
 
 
 def term_frequencies(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Bag of whitespace tokens per document: ``doc_id, word, tf`` (T7)."""
+    """Bag of whitespace tokens per document: ``doc_id, word, tf``."""
     toks = docs.select("doc_id", F.explode(tokens(text_col, "whitespace")).alias("word"))
     return toks.groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("tf"))
 
@@ -133,7 +133,7 @@ def _class_constants(model: WordModel, use_prior: bool):
 
 def score_documents(docs: DataFrame, model: WordModel, use_prior: bool = False,
                     text_col: str = "text") -> DataFrame:
-    """Score of every document under every class: ``doc_id, label, score`` (T8).
+    """Score of every document under every class: ``doc_id, label, score``.
 
     Computed as ``sum over words c saw of tf*ln(n+1) - len(d)*ln(N_c+V)``
     (plus ``ln prior`` when asked), which equals the definition above: only
@@ -156,7 +156,7 @@ def score_documents(docs: DataFrame, model: WordModel, use_prior: bool = False,
 
 
 def classify(scores: DataFrame) -> DataFrame:
-    """Highest-scoring class per document; ties go to the smallest label (T9)."""
+    """Highest-scoring class per document; ties go to the smallest label."""
     best = F.min_by("label", F.struct((-F.col("score")).alias("s"), F.col("label")))
     return scores.groupBy("doc_id").agg(best.alias("predicted"), F.max("score").alias("score"))
 

@@ -1,4 +1,4 @@
-"""Saving and loading the word model as three Parquet tables (S8, S9)."""
+"""Saving and loading the word model as three Parquet tables."""
 
 from __future__ import annotations
 

@@ -71,7 +71,7 @@ def _empty_days(spark: SparkSession, target: str, schema: StructType, days: Iter
 
 def overwrite_partitions(df: DataFrame, target: str, days: Iterable[str] | None = None,
                          in_place: bool = False, partition_col: str = "ds") -> None:
-    """Replace days of a ``ds``-partitioned table with the rows of ``df`` (S4).
+    """Replace days of a ``ds``-partitioned table with the rows of ``df``.
 
     * Days present in ``df`` are replaced; all other days of the target survive.
     * ``days`` names the days the caller recomputed: a named day for which
@@ -118,13 +118,13 @@ def overwrite_partitions(df: DataFrame, target: str, days: Iterable[str] | None
 
 
 def append_partition(df: DataFrame, target: str, ds: str) -> None:
-    """Append rows to one day of a ``ds``-partitioned table (S5)."""
+    """Append rows to one day of a ``ds``-partitioned table."""
     (df.drop("ds").withColumn("ds", F.lit(ds)).write.mode("append")
      .partitionBy("ds").parquet(target))
 
 
 def materialize(df: DataFrame, target: str, mode: str = "overwrite", in_place: bool = False) -> DataFrame:
-    """Store ``df`` as an unpartitioned table and return it read back (S6).
+    """Store ``df`` as an unpartitioned table and return it read back.
 
     ``mode`` is ``error`` (create), ``ignore`` (create if absent) or
     ``overwrite`` (replace). Spark refuses to overwrite a path that the same
@@ -147,7 +147,7 @@ def materialize(df: DataFrame, target: str, mode: str = "overwrite", in_place: b
 
 def write_delimited(df: DataFrame, path: str, sep: str = "^^", cols: Sequence[str] | None = None,
                     null_value: str = "", limit: int | None = None, mode: str = "overwrite") -> None:
-    """Export rows as lines of text joined by ``sep`` with no quoting or trimming (S7).
+    """Export rows as lines of text joined by ``sep`` with no quoting or trimming.
 
     Row order within each output file follows the DataFrame's partition order,
     so a DataFrame clustered by key and sorted within partitions exports each

@@ -15,7 +15,7 @@ log = logging.getLogger(__name__)
 
 
 def read_labeled_text(spark: SparkSession, parent: str, classes: Sequence[str]) -> DataFrame:
-    """``label, text`` rows: one row per file of ``<parent>/<class>``, labelled by the class (S1).
+    """``label, text`` rows: one row per file of ``<parent>/<class>``, labelled by the class.
 
     Files are read whole, so a file's line structure (including empty lines)
     reaches the tokenizer intact. A missing class folder is reported and
@@ -38,7 +38,7 @@ def read_labeled_text(spark: SparkSession, parent: str, classes: Sequence[str])
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = "^^") -> DataFrame:
-    """Typed rows from lines of ``sep``-joined fields (S2).
+    """Typed rows from lines of ``sep``-joined fields.
 
     Every line must have exactly as many fields as ``schema``; a line with
     another count, or a field that does not convert to its type, fails the
