@@ -43,10 +43,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     folder of its own, so that tests and single-machine runs work unchanged.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        # The context checkpoints into a per-session subfolder of it; tables
+        # and stream checkpoints go to the configured folder itself, so a
+        # later session finds them and resumes.
         if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
+            sc.setCheckpointDir(configured)
+        return configured
+    current = sc.getCheckpointDir()
+    if current:
         return current
     if sc.master.startswith("local"):
         path = tempfile.mkdtemp(prefix="pathcast-checkpoints-")
