@@ -71,18 +71,22 @@ def with_statement(df: DataFrame, xml: str = "source_xml", out: str = "sql",
     return steps.drop("_t_len", "_tail_len", "_body", "_body_len", "_kw", "_open_tail_len")
 
 
-def has_dml_block(xml="source_xml") -> Column:
-    """True when the XML holds ``<Query>``, later a DML keyword, later ``</Query></SQL>``."""
-    t = F.col(xml) if isinstance(xml, str) else xml
-    after_open = F.substring_index(t, QUERY_OPEN, 1)        # text before the first <Query>
-    rest = F.substring(t, F.length(after_open) + len(QUERY_OPEN) + 1, F.length(t))
-    inner = _before_last(rest, BLOCK_CLOSE)
-    found = None
-    for k in DML_KEYWORDS:
-        term = inner.contains(k)
-        found = term if found is None else found | term
-    return F.coalesce((F.instr(t, QUERY_OPEN) > 0) & (F.instr(rest, BLOCK_CLOSE) > 0) & found,
-                      F.lit(False))
+def has_dml_block(xml: str = "source_xml") -> Column:
+    """True when the XML holds ``<Query>``, later a DML keyword, later ``</Query></SQL>``.
+
+    The widest window is from the first ``<Query>`` to the last
+    ``</Query></SQL>``, so it is enough that the first keyword after the
+    first ``<Query>`` ends before the last closing tag. Only positions are
+    computed, with searches that stop at their first hit; no substring is
+    copied.
+    """
+    x = f"`{xml}`"
+    body_from = f"(instr({x}, '{QUERY_OPEN}') + {len(QUERY_OPEN)})"
+    close_start = f"(length({x}) - length(substring_index({x}, '{BLOCK_CLOSE}', -1)) - {len(BLOCK_CLOSE) - 1})"
+    found = " OR ".join(
+        f"(locate('{k}', {x}, {body_from}) BETWEEN {body_from} AND {close_start} - {len(k)})"
+        for k in DML_KEYWORDS)
+    return F.coalesce(F.expr(f"instr({x}, '{QUERY_OPEN}') > 0 AND ({found})"), F.lit(False))
 
 
 # A JSON-path call: marker, optional spaces, "(", optional spaces, a column

@@ -52,3 +52,20 @@ def test_no_python_and_no_pair_products(spark, build):
 
 def test_zero_fill_needs_no_join(spark):
     assert "Join" not in plan(zero_fill(spark, data_dir("sf0.01")))
+
+
+def test_day_range_prunes_partitions_of_written_tables(spark, scratch_dir):
+    from pathcast import schemas
+    from pathcast.sources.sinks import overwrite_partitions, read_partitioned
+
+    rows = spark.createDataFrame([("p", "t", "c", "a", i, 1.0, f"202603{d:02d}") for i in range(40) for d in (1, 2, 3)],
+                                 schemas.PATH_READS)
+    overwrite_partitions(rows, f"{scratch_dir}/t")
+    df = read_partitioned(spark, f"{scratch_dir}/t", schemas.PATH_READS, "20260302", "20260302")
+    text = plan(df)
+    assert "PartitionFilters" in text and "20260302" in text.split("PartitionFilters")[1].split("]")[0]
+    assert df.count() == 40
+    import os
+
+    files = [f for f in os.listdir(f"{scratch_dir}/t/ds=20260302") if f.endswith(".parquet")]
+    assert len(files) == 1
