@@ -123,6 +123,13 @@ def job_log_to_training_series(spark: SparkSession, source_dir: str, start: str
     return _series_table(series.series_dataset(filled, start, end, order=False), root, "series")
 
 
+def resampled_path_series(spark: SparkSession, source_dir: str, start: str = TRAIN_PERIOD[0],
+                          end: str = TRAIN_PERIOD[1], seed: int = 42) -> DataFrame:
+    """Synthetic daily series for every path read in the period, drawn from its own zero-filled counts."""
+    filled = series.zero_fill(cleaned_reads(spark, source_dir, start, end), start, end)
+    return series.resampled_series(filled, start, end, seed)
+
+
 # DuckDB SQL stating the results of the jobs above over the source tables (as
 # views named after them), with the default parameters.
 def _fill_sql(start: str, end: str) -> str:
