@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pathcast.llm.contamination import contaminated_documents
+from pathcast.llm.embedding_links import similar_vectors
 from pathcast.llm.ngram_join import similar_documents
 from pathcast.llm.packing import pack_documents
+from pathcast.llm.pseudonyms import pseudonymized
+from pathcast.llm.secret_scan import secret_report
 from pathcast.llm.tables import read_table
 from pathcast.llm.token_counts import section_token_counts
 from pathcast.llm.toxicity import toxicity_scores
@@ -36,3 +39,18 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of every document is quoted from benchmark items, and from which."""
     found = contaminated_documents(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
+
+
+def secret_places(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kinds and places of the secrets in every document."""
+    return secret_report(read_table(spark, source_dir, "documents"))
+
+
+def pseudonymized_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents with pseudonyms in place of personal data."""
+    return pseudonymized(read_table(spark, source_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every vector's near-duplicate links and group."""
+    return similar_vectors(read_table(spark, source_dir, "embeddings"))

@@ -10,7 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pathcast.llm.graph import components, local_roots
+from pathcast.llm.buckets import bucket_tasks
+from pathcast.llm.graph import components, linked_nodes
 from pathcast.llm.hashing import grouped, mixed, shingle_sets, text_blocks
 from pathcast.llm.tables import staged
 
@@ -90,14 +91,7 @@ def verified_links(batches: Iterable[pd.DataFrame], similarity: float) -> Iterat
         a, b = np.nonzero(linked)
         if not len(a):
             continue
-        nodes, copies = group["node"].to_numpy(), group["copies"].to_numpy()
-        order = np.argsort(nodes, kind="stable")
-        rank = np.empty_like(order)
-        rank[order] = np.arange(len(order))
-        roots = local_roots(len(nodes), rank[a], rank[b])
-        links = np.bincount(a, weights=copies[b], minlength=len(nodes)).astype(np.int64)
-        some = np.flatnonzero(links)
-        yield pd.DataFrame({"node": nodes[some], "links": links[some], "root": nodes[order][roots[rank[some]]]})
+        yield linked_nodes(group["node"].to_numpy(), group["copies"].to_numpy(), a, b)
 
 
 def similar_documents(
@@ -135,31 +129,7 @@ def similar_documents(
     texts = staged(texts, "texts")
 
     places = texts.select("node", F.length("shingles").alias("size"), F.posexplode("bands").alias("band", "hash"))
-    buckets = places.groupBy("band", "hash").agg(
-        F.count("*").alias("members"),
-        F.sum("size").alias("size"),
-        F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("who"),
-    )
-    buckets = (
-        buckets.where("members > 1")
-        .groupBy("members", "who", "size")
-        .agg(F.min(F.struct("band", "hash")).alias("first"))
-        .select("first.*", F.ceil(F.col("size") / (4 * BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    )
-    # A bucket of n blocks becomes one task for each two blocks and for each alone.
-    side = F.pmod(F.xxhash64("node", F.lit(1)), F.col("blocks")).cast("int")
-    members = (
-        places.join(buckets, ["band", "hash"])
-        .select("node", "band", "hash", "blocks", side.alias("side"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "node",
-            "band",
-            "side",
-            (F.col("side") != F.col("other")).alias("split"),
-            F.xxhash64("band", "hash", F.least("side", "other"), F.greatest("side", "other")).alias("bucket"),
-        )
-    )
+    members = bucket_tasks(places, 4 * BLOCK_SHINGLES)
     checked = (
         members.join(texts, "node")
         .repartition("bucket")
