@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pathcast.llm.buckets import bucket_tasks
 from pathcast.llm.graph import components, linked_nodes
-from pathcast.llm.hashing import BASE, grouped, mixed
+from pathcast.llm.hashing import BASE, grouped, mixed, tabled
 from pathcast.llm.tables import staged
 
 TABLES = 12
@@ -91,18 +91,18 @@ def hashed(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             )
 
 
-def verified_links(batches: Iterable[pd.DataFrame], cosine: float) -> Iterator[pd.DataFrame]:
+def verified_links(batches: Iterable[pd.DataFrame], cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
     """Check all pairs of each bucket by their cosine; a pair counts in the first bucket it shares."""
     for group in grouped(batches, "bucket"):
         vectors = np.stack([np.frombuffer(v) for v in group["vector"]])
         linked = vectors @ vectors.T >= cosine
         np.fill_diagonal(linked, False)
-        if group["split"].iat[0]:
-            sides = group["side"].to_numpy()
+        if group["split"][0]:
+            sides = group["side"]
             linked &= sides[:, None] != sides[None, :]
         a, b = np.nonzero(linked)
-        cells = np.stack(group["cells"].to_list())
-        table, here = int(group["band"].iat[0]), group["hash"].iat[0]
+        cells = np.stack(group["cells"])
+        table, here = int(group["band"][0]), group["hash"][0]
         seen = np.zeros(len(a), dtype=bool)
         for earlier in range(table + 1):
             for x in (2 * earlier, 2 * earlier + 1):
@@ -111,7 +111,7 @@ def verified_links(batches: Iterable[pd.DataFrame], cosine: float) -> Iterator[p
                     seen |= both & (cells[a, x] < here) if earlier == table else both
         a, b = a[~seen], b[~seen]
         if len(a):
-            yield linked_nodes(group["node"].to_numpy(), group["copies"].to_numpy(), a, b)
+            yield linked_nodes(group["node"], group["copies"], a, b)
 
 
 def similar_vectors(embeddings: DataFrame, cosine: float = 0.93) -> DataFrame:
@@ -147,7 +147,9 @@ def similar_vectors(embeddings: DataFrame, cosine: float = 0.93) -> DataFrame:
         .join(vectors, "node")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
-        .mapInPandas(lambda batches: verified_links(batches, cosine), "node long, links long, root long")
+        .mapInPandas(
+            lambda batches: tabled(verified_links(batches, cosine), ["node", "links", "root"]), "node long, links long, root long"
+        )
     )
     checked = staged(checked, "links")
     labels = components(checked.select(F.col("node").alias("a"), F.col("root").alias("b")))

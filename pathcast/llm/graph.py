@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +22,8 @@ def local_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return roots
 
 
-def linked_nodes(nodes: np.ndarray, copies: np.ndarray, a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
-    """A row for each node that a link (a, b) starts from.
+def linked_nodes(nodes: np.ndarray, copies: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Columns (node, links, root) for the nodes that a link (a, b) starts from.
 
     ``links`` counts the rows it links to, copies included, and ``root`` is the
     smallest node it is connected to. Links are given in both directions.
@@ -35,7 +34,7 @@ def linked_nodes(nodes: np.ndarray, copies: np.ndarray, a: np.ndarray, b: np.nda
     roots = local_roots(len(nodes), rank[a], rank[b])
     links = np.bincount(a, weights=copies[b], minlength=len(nodes)).astype(np.int64)
     some = np.flatnonzero(links)
-    return pd.DataFrame({"node": nodes[some], "links": links[some], "root": nodes[order][roots[rank[some]]]})
+    return nodes[some], links[some], nodes[order][roots[rank[some]]]
 
 
 def components(links: DataFrame) -> DataFrame:

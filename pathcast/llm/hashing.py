@@ -90,18 +90,34 @@ def shingle_sets(texts: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray
     return keys.astype(np.uint32), sizes
 
 
-def grouped(batches: Iterable[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
-    """Whole groups from batches sorted by ``key``, also where one spans batches."""
-    held: list[pd.DataFrame] = []
+def grouped(batches: Iterable[pd.DataFrame], key: str) -> Iterator[dict[str, np.ndarray]]:
+    """The columns of each whole group, from batches sorted by ``key``; a group may span batches."""
+    held: dict[str, np.ndarray] = {}
     for batch in batches:
         if not len(batch):
             continue
-        values = batch[key].to_numpy()
-        cuts = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1), len(batch)]
+        columns = {name: batch[name].to_numpy() for name in batch.columns}
+        values = columns[key]
+        cuts = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist(), len(values)]
         for start, end in zip(cuts, cuts[1:]):
-            if held and held[0][key].iat[0] != values[start]:
-                yield held[0] if len(held) == 1 else pd.concat(held)
-                held = []
-            held.append(batch.iloc[start:end])
+            group = {name: column[start:end] for name, column in columns.items()}
+            if held and held[key][0] == values[start]:
+                group = {name: np.concatenate([held[name], column]) for name, column in group.items()}
+            elif held:
+                yield held
+            held = group
     if held:
-        yield held[0] if len(held) == 1 else pd.concat(held)
+        yield held
+
+
+def tabled(parts: Iterable[tuple[np.ndarray, ...]], columns: list[str], rows: int = 20_000) -> Iterator[pd.DataFrame]:
+    """Small results put together to tables of about ``rows`` rows."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if size >= rows:
+            yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*held)))))
+            held, size = [], 0
+    if held:
+        yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*held)))))

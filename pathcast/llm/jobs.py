@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pathcast.llm.contamination import contaminated_documents
 from pathcast.llm.embedding_links import similar_vectors
+from pathcast.llm.language_id import page_languages
 from pathcast.llm.ngram_join import similar_documents
 from pathcast.llm.packing import pack_documents
 from pathcast.llm.pseudonyms import pseudonymized
+from pathcast.llm.repeated_spans import without_repeats
 from pathcast.llm.secret_scan import secret_report
 from pathcast.llm.tables import read_table
 from pathcast.llm.token_counts import section_token_counts
@@ -54,3 +57,15 @@ def pseudonymized_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every vector's near-duplicate links and group."""
     return similar_vectors(read_table(spark, source_dir, "embeddings"))
+
+
+def repeated_text_removal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur twice."""
+    return without_repeats(read_table(spark, source_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def page_language(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every web page, from its text, markup, address and host."""
+    return page_languages(read_table(spark, source_dir, "pages"), read_table(spark, source_dir, "documents"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pathcast.llm.buckets import bucket_tasks
 from pathcast.llm.graph import components, linked_nodes
-from pathcast.llm.hashing import grouped, mixed, shingle_sets, text_blocks
+from pathcast.llm.hashing import grouped, mixed, shingle_sets, tabled, text_blocks
 from pathcast.llm.tables import staged
 
 # Shingles that a task compares at a time; larger buckets are cut into blocks.
@@ -69,7 +69,7 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def verified_links(batches: Iterable[pd.DataFrame], similarity: float) -> Iterator[pd.DataFrame]:
+def verified_links(batches: Iterable[pd.DataFrame], similarity: float) -> Iterator[tuple[np.ndarray, ...]]:
     """Check all pairs of each bucket on their full shingle sets.
 
     A pair that meets in several bands counts in the first of them only. Emits
@@ -82,16 +82,16 @@ def verified_links(batches: Iterable[pd.DataFrame], similarity: float) -> Iterat
         shared = shared_counts(sets)
         linked = shared >= np.float32(similarity) * (sizes[:, None] + sizes[None, :] - shared) - np.float32(1e-3)
         np.fill_diagonal(linked, False)
-        sides = group["side"].to_numpy()
-        if group["split"].iat[0]:
+        sides = group["side"]
+        if group["split"][0]:
             linked &= sides[:, None] != sides[None, :]
-        bands = np.stack(group["bands"].to_list())
-        for earlier in bands.T[: int(group["band"].iat[0])]:
+        bands = np.stack(group["bands"])
+        for earlier in bands.T[: int(group["band"][0])]:
             linked &= earlier[:, None] != earlier[None, :]
         a, b = np.nonzero(linked)
         if not len(a):
             continue
-        yield linked_nodes(group["node"].to_numpy(), group["copies"].to_numpy(), a, b)
+        yield linked_nodes(group["node"], group["copies"], a, b)
 
 
 def similar_documents(
@@ -134,7 +134,9 @@ def similar_documents(
         members.join(texts, "node")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
-        .mapInPandas(lambda batches: verified_links(batches, similarity), "node long, links long, root long")
+        .mapInPandas(
+            lambda batches: tabled(verified_links(batches, similarity), ["node", "links", "root"]), "node long, links long, root long"
+        )
     )
     checked = staged(checked, "links")
     labels = components(checked.select(F.col("node").alias("a"), F.col("root").alias("b")))
