@@ -72,11 +72,13 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
 def verified_links(batches: Iterable[pd.DataFrame], similarity: float) -> Iterator[tuple[np.ndarray, ...]]:
     """Check all pairs of each bucket on their full shingle sets.
 
-    A pair that meets in several bands counts in the first of them only. Emits
-    a row for each linked text: how many documents it links to here, and the
-    smallest text it is connected to.
+    A pair that meets in several bands counts in the first of them only, and
+    repeated rows count once. Yields for each linked text how many documents it
+    links to here, and the smallest text it is connected to.
     """
     for group in grouped(batches, "bucket"):
+        first = np.unique(group["node"], return_index=True)[1]
+        group = {name: column[first] for name, column in group.items()}
         sets = [np.frombuffer(s, dtype=np.uint32) for s in group["shingles"]]
         sizes = np.array([len(s) for s in sets], dtype=np.float32)
         shared = shared_counts(sets)
