@@ -200,9 +200,12 @@ def compare_predictions(valid: DataFrame, clean: DataFrame, known_start: str, kn
 
 
 def accuracy_by(compared: DataFrame, *group: str) -> DataFrame:
-    """n, hits, misses, accuracy and label balance of compared predictions per group."""
+    """n, hits, misses, accuracy and label balance of compared predictions per group.
+
+    Rows whose ``actual`` is null were not compared: they keep their group, but do not count.
+    """
     return (compared.groupBy(*group)
-            .agg(F.count(F.lit(1)).alias("n"),
+            .agg(F.count("actual").alias("n"),
                  F.count_if(F.col("predicted") == F.col("actual")).alias("hits"),
                  F.count_if(F.col("actual") == 1).alias("n_cacheable"))
             .withColumn("misses", F.col("n") - F.col("hits"))

@@ -16,15 +16,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathcast.functions.tokens import tokens
 
-# Upper bound on the number of classes whose constants are inlined into the
-# scoring plan; a model with more classes is rejected rather than shipped
-# whole to every task.
-MAX_CLASSES = 10_000
+# Scores that agree to this many places are tied: what is left is rounding noise.
+TIE_PLACES = 9
 
 
 @dataclass
@@ -98,37 +96,22 @@ def term_frequencies(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return toks.groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("tf"))
 
 
-def _class_constants(model: WordModel, use_prior: bool):
-    """The per-class constants of the score, as a literal array of structs.
+def _class_constants(model: WordModel, use_prior: bool) -> Column:
+    """The per-class constants of the score, as an array of structs.
 
-    Class statistics are model metadata (one row per class, bounded by
-    ``MAX_CLASSES``), so they are read once and inlined: every document then
-    gets its class rows with a local explode instead of a join.
+    A scalar subquery over the model's own tables: it runs once, and every
+    document gets its class rows from a local explode. With ``use_prior``,
+    classes without tokens are left out, as they can never win.
     """
-    import math
-
-    rows = model.classes.select("label", "n_tokens").limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
-    v = model.totals.select("vocab_size").first()[0]
-    total = sum(r["n_tokens"] for r in rows)
-    items = []
-    for r in rows:
-        n_c = r["n_tokens"]
-        denom = n_c + v
-        log_den = math.log(denom) if denom > 0 else None
-        if use_prior:
-            if n_c == 0 or total == 0:
-                continue          # a class without tokens can never win with its prior
-            log_prior = math.log(n_c / total)
-        else:
-            log_prior = 0.0
-        items.append(F.struct(F.lit(r["label"]).alias("label"),
-                              F.lit(log_den).cast("double").alias("log_den"),
-                              F.lit(log_prior).cast("double").alias("log_prior")))
-    if not items:
-        return F.array().cast("array<struct<label:string,log_den:double,log_prior:double>>")
-    return F.array(*items)
+    classes = model.classes
+    total = classes.agg(F.sum("n_tokens")).scalar()
+    v = model.totals.select("vocab_size").scalar()
+    if use_prior:
+        classes = classes.where("n_tokens > 0")
+    constants = classes.select(
+        "label", F.ln(F.col("n_tokens") + v).alias("log_den"),
+        (F.ln(F.col("n_tokens") / total) if use_prior else F.lit(0.0)).alias("log_prior"))
+    return constants.agg(F.collect_list(F.struct("label", "log_den", "log_prior"))).scalar()
 
 
 def score_documents(docs: DataFrame, model: WordModel, use_prior: bool = False,
@@ -138,13 +121,14 @@ def score_documents(docs: DataFrame, model: WordModel, use_prior: bool = False,
     Computed as ``sum over words c saw of tf*ln(n+1) - len(d)*ln(N_c+V)``
     (plus ``ln prior`` when asked), which equals the definition above: only
     (document, word) pairs the model has seen are joined, and unseen words
-    enter through the document length. Null, empty and blank texts score 0.
+    enter through the document length. The parts are added as decimals, so the
+    order of the words leaves no trace. Null, empty and blank texts score 0.
     """
     tf = term_frequencies(docs, text_col)
     seen = (tf.join(model.likelihoods.select("label", "word", "n"), "word")
-            .select("doc_id", "label", (F.col("tf") * F.log(F.col("n") + 1)).alias("part")))
+            .select("doc_id", "label", (F.col("tf") * F.log(F.col("n") + 1)).cast("decimal(28,14)").alias("part")))
     seen_sum = (seen.repartition("doc_id")
-                .groupBy("doc_id", "label").agg(F.sum("part").alias("seen")))
+                .groupBy("doc_id", "label").agg(F.sum("part").cast("double").alias("seen")))
     grid = docs.select("doc_id", F.size(tokens(text_col, "whitespace")).alias("_len"),
                        F.explode(_class_constants(model, use_prior)).alias("c"))
     grid = grid.select("doc_id", "_len", F.col("c.label").alias("label"),
@@ -157,7 +141,7 @@ def score_documents(docs: DataFrame, model: WordModel, use_prior: bool = False,
 
 def classify(scores: DataFrame) -> DataFrame:
     """Highest-scoring class per document; ties go to the smallest label."""
-    best = F.min_by("label", F.struct((-F.col("score")).alias("s"), F.col("label")))
+    best = F.min_by("label", F.struct((-F.round("score", TIE_PLACES)).alias("s"), F.col("label")))
     return scores.groupBy("doc_id").agg(best.alias("predicted"), F.max("score").alias("score"))
 
 

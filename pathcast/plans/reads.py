@@ -8,7 +8,7 @@ from pathcast import schemas
 from pathcast.functions.days import days_between
 from pathcast.operators import access, approx, joblog
 from pathcast.plans import SPAN
-from pathcast.sources.sinks import overwrite_partitions, read_partitioned
+from pathcast.sources.sinks import finish_swaps, overwrite_partitions, read_partitioned
 from pathcast.sources.tables import read_table
 
 
@@ -30,6 +30,7 @@ def clean_path_reads_in_place(spark: SparkSession, table: str, start: str = SPAN
     midway loses nothing and a rerun finishes it. Cleaning is idempotent, so
     a second run changes nothing.
     """
+    finish_swaps(spark, table, schemas.PATH_READS)
     table_df = read_partitioned(spark, table, schemas.PATH_READS, start, end)
     overwrite_partitions(access.clean_path_reads(table_df), table, days_between(start, end), in_place=True)
     return read_partitioned(spark, table, schemas.PATH_READS, start, end)

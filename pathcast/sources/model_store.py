@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +21,31 @@ from pathcast.sources import fs
 from pathcast.sources.sinks import materialize
 
 
+CURRENT = "_CURRENT"
+
+
+def _current(spark: SparkSession, path: str) -> tuple[str, str] | None:
+    """Folder and corpus fingerprint of the model in use under ``path``."""
+    name, _, stamp = (fs.read_text(spark, f"{path}/{CURRENT}") or "").partition("\n")
+    return (f"{path}/{name}", stamp) if name else None
+
+
+def has_model(spark: SparkSession, path: str) -> bool:
+    """Whether a complete model was saved under ``path``."""
+    return _current(spark, path) is not None
+
+
 def save_model(model: WordModel, path: str) -> WordModel:
-    """Write ``classes``, ``totals`` and ``likelihoods`` under ``path``, replacing an earlier model."""
-    return WordModel(materialize(model.classes, f"{path}/classes"),
-                     materialize(model.totals, f"{path}/totals"),
-                     materialize(model.likelihoods, f"{path}/likelihoods"))
+    """Write ``classes``, ``totals`` and ``likelihoods`` as a new version under ``path``.
+
+    The version becomes the current one only when it is complete, so readers
+    see the old or the new model and never a mixture. Earlier versions stay.
+    """
+    version = f"version-{uuid.uuid4().hex}"
+    saved = WordModel(*[materialize(getattr(model, part), f"{path}/{version}/{part}")
+                        for part in ("classes", "totals", "likelihoods")])
+    fs.write_text(model.classes.sparkSession, f"{path}/{CURRENT}", version)
+    return saved
 
 
 def _fingerprint(corpus: DataFrame) -> str | None:
@@ -50,24 +71,30 @@ def train_and_save(corpus: DataFrame, path: str, text_col: str = "text", reuse:
 
     With ``reuse`` a model saved earlier from the same corpus (same input
     files, sizes and modification times, and the same plan) is loaded
-    instead of trained again; otherwise any earlier model is replaced.
+    instead of trained again; otherwise the new model takes the place of an
+    earlier one once it is complete.
     """
     spark = corpus.sparkSession
-    stamp = _fingerprint(corpus)
-    if reuse and stamp is not None and fs.read_text(spark, f"{path}/_FINGERPRINT") == stamp:
+    stamp = _fingerprint(corpus) if reuse else None
+    current = _current(spark, path)
+    if stamp is not None and current is not None and current[1] == stamp:
         return load_model(spark, path)
+    version = f"version-{uuid.uuid4().hex}"
     checkpoint_dir(spark)
     counts = word_counts(corpus, text_col).checkpoint()
-    classes = materialize(class_priors(class_token_counts(corpus, text_col)), f"{path}/classes")
-    totals = materialize(corpus_totals(classes, counts), f"{path}/totals")
-    likelihoods = materialize(word_likelihoods(counts, classes, totals), f"{path}/likelihoods")
-    if stamp is not None:
-        fs.write_text(spark, f"{path}/_FINGERPRINT", stamp)
+    classes = materialize(class_priors(class_token_counts(corpus, text_col)), f"{path}/{version}/classes")
+    totals = materialize(corpus_totals(classes, counts), f"{path}/{version}/totals")
+    likelihoods = materialize(word_likelihoods(counts, classes, totals), f"{path}/{version}/likelihoods")
+    fs.write_text(spark, f"{path}/{CURRENT}", f"{version}\n{stamp or ''}")
     return WordModel(classes, totals, likelihoods)
 
 
 def load_model(spark: SparkSession, path: str, classes: Sequence[str] | None = None) -> WordModel:
     """Read a saved model; ``classes`` restricts it to some labels while ``V`` stays as trained."""
+    current = _current(spark, path)
+    if current is None:
+        raise FileNotFoundError(f"no complete model under {path}")
+    path = current[0]
     c = spark.read.schema(schemas.MODEL_CLASSES).parquet(f"{path}/classes")
     t = spark.read.schema(schemas.MODEL_TOTALS).parquet(f"{path}/totals")
     lk = spark.read.schema(schemas.MODEL_LIKELIHOODS).parquet(f"{path}/likelihoods")

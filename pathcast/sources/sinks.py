@@ -61,6 +61,16 @@ def _pending_runs(spark: SparkSession, target: str) -> list[str]:
     return runs
 
 
+def finish_swaps(spark: SparkSession, target: str, schema: StructType) -> None:
+    """Finish in-place rewrites of ``target`` that stopped midway.
+
+    Call this before reading a table that is about to be rewritten in place:
+    a plan made earlier would list files that the finished swap replaces.
+    """
+    for run_dir in _pending_runs(spark, target):
+        _apply_staged(spark, target, run_dir, schema)
+
+
 def _empty_days(spark: SparkSession, target: str, schema: StructType, days: Iterable[str],
                 part: str = "ds") -> None:
     data_schema = StructType([f for f in schema.fields if f.name != part])
@@ -81,8 +91,8 @@ def overwrite_partitions(df: DataFrame, target: str, days: Iterable[str] | None
     * ``in_place=True`` is for a ``df`` that reads the target itself. The
       result is then first written to a staging folder inside the target
       (ignored by readers because of its leading underscore) and only then
-      swapped in. If a job stops during the swap, the next call finishes the
-      staged swap before computing anything, so no day is ever lost.
+      swapped in. If a job stops during the swap, ``finish_swaps`` completes
+      it. Callers run that before they read the table, so no day is ever lost.
 
     Without ``in_place`` a stopped job is repaired by running it again, since
     its source is intact. ``partition_col`` names another partition column
@@ -97,8 +107,7 @@ def overwrite_partitions(df: DataFrame, target: str, days: Iterable[str] | None
         raise ValueError(f"overwrite_partitions needs a {part} column")
     named = set(days or [])
     if in_place:
-        for run_dir in _pending_runs(spark, target):
-            _apply_staged(spark, target, run_dir, schema)
+        finish_swaps(spark, target, schema)
         run_dir = f"{target}/{STAGING}/{uuid.uuid4().hex}"
         df.hint("rebalance", part).write.mode("errorifexists").partitionBy(part).parquet(run_dir)
         fs.write_text(spark, f"{run_dir}/_DAYS", json.dumps({"days": sorted(named), "partition_col": part}))

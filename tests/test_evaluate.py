@@ -83,3 +83,9 @@ def test_label_statistics_match_a_dense_grid(spark):
     acc = {r.ds: (r.n, r.hits, r.n_cacheable)
            for r in evaluate.previous_day_forecast_accuracy(clean, "20260301", "20260305").collect()}
     assert acc == {"20260302": (3, 3, 1), "20260303": (3, 1, 1), "20260304": (3, 3, 1), "20260305": (3, 1, 1)}
+
+
+def test_days_with_nothing_to_compare_have_a_row(spark):
+    rows = [("d1", 1, 1), ("d1", 0, 1), ("d2", 1, None)]
+    got = evaluate.accuracy_by(spark.createDataFrame(rows, "ds string, predicted int, actual int"), "ds").orderBy("ds").collect()
+    assert [(r.n, r.hits, r.misses, r.accuracy, r.cacheable_ratio) for r in got] == [(2, 1, 1, 0.5, 1.0), (0, 0, 0, None, None)]

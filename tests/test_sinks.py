@@ -105,9 +105,27 @@ def test_read_delimited_rejects_wrong_field_counts_and_numbers(spark, scratch_di
 
 
 def test_read_labeled_text_reads_whole_files_and_skips_missing_classes(spark, scratch_dir):
-    for label, body in (("china", "China\n\nHebei\n"), ("japan", "Nara")):
+    for label, body in (("fruit", "Apple\n\nPear\n"), ("tools", "Saw")):
         os.makedirs(f"{scratch_dir}/{label}")
         with open(f"{scratch_dir}/{label}/f.txt", "w") as fh:
             fh.write(body)
-    df = read_labeled_text(spark, scratch_dir, ["china", "japan", "korea"])
-    assert sorted(tuple(r) for r in df.collect()) == [("china", "China\n\nHebei\n"), ("japan", "Nara")]
+    df = read_labeled_text(spark, scratch_dir, ["fruit", "tools", "toys"])
+    assert sorted(tuple(r) for r in df.collect()) == [("fruit", "Apple\n\nPear\n"), ("tools", "Saw")]
+
+
+@pytest.mark.parametrize("last", ["20260301", "20260302"])
+def test_cleaning_after_a_stopped_swap_finds_every_row_at_once(spark, scratch_dir, last):
+    from pathcast.plans.reads import clean_path_reads_in_place
+
+    t = f"{scratch_dir}/reads"
+    rows = [("p", "t", "c", f"k{i}", 1, 0.5, day) for i in range(5) for day in ("20260301", "20260302")]
+    reads = spark.createDataFrame(rows, schemas.PATH_READS)
+    overwrite_partitions(reads, t)
+    # The swap stopped after it had removed a day and before it put the new one in place.
+    run = f"{t}/{STAGING}/interrupted"
+    reads.write.partitionBy("ds").parquet(run)
+    fs.write_text(spark, f"{run}/_DAYS", json.dumps({"days": ["20260301", "20260302"]}))
+    os.rename(f"{t}/ds=20260301", f"{scratch_dir}/gone")
+    cleaned = clean_path_reads_in_place(spark, t, "20260301", last)
+    assert cleaned.count() == (5 if last == "20260301" else 10)
+    assert read_partitioned(spark, t, schemas.PATH_READS).count() == 10

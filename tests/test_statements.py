@@ -10,15 +10,32 @@ from pathcast.functions.statements import first_from_table, has_dml_block, json_
 PIECES = ["<Query>", ";</Query>", "</Query></SQL>", "</Query>", "select", "SELECT", "insert", "INSERT",
           "Select", "x", " ", "\n", ";", "<SQL>", "get_json_object", "GET_JSON_OBJECT", "Get_Json_Object",
           "中文", "&gt;"]
-GREEDY = re.compile(r"(?s).*<Query>(.*select.*|.*SELECT.*|.*insert.*|.*INSERT.*);</Query>.*")
-DML = re.compile(r"(?s)<Query>.*(select|SELECT|insert|INSERT).*</Query></SQL>")
+KEYWORDS = ("select", "SELECT", "insert", "INSERT")
+
+
+def statement(xml):
+    """From the last query tag that has a keyword before the last closing tag with a semicolon."""
+    end = xml.rfind(";</Query>")
+    start = xml.rfind("<Query>", 0, max(end, 0))
+    while start >= 0:
+        body = xml[start + len("<Query>"):end]
+        if any(word in body for word in KEYWORDS):
+            return body
+        start = xml.rfind("<Query>", 0, start)
+    return ""
+
+
+def has_block(xml):
+    """A keyword anywhere between the first query tag and the last end of a SQL task."""
+    start, end = xml.find("<Query>"), xml.rfind("</Query></SQL>")
+    return start >= 0 and any(word in xml[start + len("<Query>"):max(end, 0)] for word in KEYWORDS)
 
 
 def random_xml(rng, n):
     return "".join(rng.choice(PIECES) for _ in range(rng.randint(0, n)))
 
 
-def test_statement_cutter_matches_the_greedy_pattern(spark):
+def test_statement_cutter_matches_a_plain_search(spark):
     rng = random.Random(7)
     texts = [random_xml(rng, 14) for _ in range(3000)] + [None, "", "<Query>select 1;</Query>"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, source_xml string")
@@ -28,9 +45,8 @@ def test_statement_cutter_matches_the_greedy_pattern(spark):
         if t is None:
             assert got[i].sql is None and got[i].n == 0 and got[i].m is False
             continue
-        m = GREEDY.match(t)
-        assert got[i].sql == (m.group(1) if m else ""), t
-        assert got[i].dml == bool(DML.search(t)), t
+        assert got[i].sql == statement(t), t
+        assert got[i].dml == has_block(t), t
         assert got[i].n == len(re.findall("get_json_object|GET_JSON_OBJECT", t)), t
         assert got[i].m == (got[i].n > 0)
     found = {r.i: r.sql for r in with_statement(df, only_found=True).collect()}

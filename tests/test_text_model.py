@@ -1,6 +1,7 @@
 """Golden values, tokenizer cases and laws of the word model."""
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,23 +24,22 @@ def scores_of(df):
 
 
 TOY = [
-    ("china", "China\nJiangxi\nHangzhou\nShanghai\nHebei\nWuhan\nchina"),
-    ("japan", "Japan\nTokyo\nHokkaido\nNara\nNara"),
+    ("fruit", "apple\nApple apple\npear"),
+    ("tools", "saw\nhammer"),
 ]
-TOY_TEXT = [(1, "HeBei\nHeBei\nHeBei\nJapan\nJapan\nJapan")]
+TOY_TEXT = [(1, "apple\nsaw new")]
 
 
 def test_toy_corpus_scores(spark):
     model = tm.train(corpus(spark, TOY))
-    assert model.totals.first().asDict() == {"total_tokens": 12, "vocab_size": 11}
+    assert model.totals.first().asDict() == {"total_tokens": 6, "vocab_size": 5}
     s = scores_of(tm.score_documents(docs(spark, TOY_TEXT), model))
-    assert s[(1, "china")] == pytest.approx(-17.342231, abs=1e-6)
-    assert s[(1, "japan")] == pytest.approx(-14.556091, abs=1e-6)
+    # Each word's count in the class plus one, over the class's tokens plus the vocabulary.
+    assert s[(1, "fruit")] == pytest.approx(math.log(3 / 9 * 1 / 9 * 1 / 9))
+    assert s[(1, "tools")] == pytest.approx(math.log(1 / 7 * 2 / 7 * 1 / 7))
     p = scores_of(tm.score_documents(docs(spark, TOY_TEXT), model, use_prior=True))
-    assert p[(1, "china")] == pytest.approx(-17.881227, abs=1e-6)
-    assert p[(1, "japan")] == pytest.approx(-15.431560, abs=1e-6)
-    best = tm.classify(tm.score_documents(docs(spark, TOY_TEXT), model)).first()
-    assert best.predicted == "japan"
+    assert p[(1, "fruit")] - s[(1, "fruit")] == pytest.approx(math.log(4 / 6))
+    assert p[(1, "tools")] - s[(1, "tools")] == pytest.approx(math.log(2 / 6))
 
 
 def test_prior_changes_the_answer(spark):
@@ -85,7 +85,7 @@ def test_empty_and_null_texts_score_zero_and_take_the_smallest_label(spark):
     d = docs(spark, [(1, None), (2, ""), (3, " \t \n")])
     out = {r.doc_id: r for r in tm.classify(tm.score_documents(d, model)).collect()}
     assert {k: (v.predicted, v.score) for k, v in out.items()} == {
-        1: ("china", 0.0), 2: ("china", 0.0), 3: ("china", 0.0)}
+        1: ("fruit", 0.0), 2: ("fruit", 0.0), 3: ("fruit", 0.0)}
 
 
 def test_class_without_tokens_is_kept_and_never_wins_with_prior(spark):
@@ -147,9 +147,10 @@ def test_saved_model_is_reused_only_for_the_same_corpus(spark, scratch_dir):
     spark.createDataFrame([("p", "a b"), ("q", "c")], "label string, text string").write.parquet(src)
     path = f"{scratch_dir}/model"
     train_and_save(spark.read.parquet(src), path)
-    stamp = open(f"{path}/_FINGERPRINT").read()
     train_and_save(spark.read.parquet(src), path, reuse=True)
-    assert open(f"{path}/_FINGERPRINT").read() == stamp
+    current = open(f"{path}/_CURRENT").read()
+    train_and_save(spark.read.parquet(src), path, reuse=True)
+    assert open(f"{path}/_CURRENT").read() == current
     # A different plan over the same files trains again.
     only_p = spark.read.parquet(src).where("label = 'p'")
     assert [r.label for r in train_and_save(only_p, path, reuse=True).classes.collect()] == ["p"]
@@ -159,3 +160,36 @@ def test_saved_model_is_reused_only_for_the_same_corpus(spark, scratch_dir):
     spark.createDataFrame([("z", "d")], "label string, text string").write.mode("overwrite").parquet(src)
     model = train_and_save(spark.read.parquet(src), path, reuse=True)
     assert [r.label for r in model.classes.collect()] == ["z"]
+
+
+def test_tied_scores_take_the_smallest_label_in_any_word_order(spark):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(12)]
+    counts = [1, 2, 3, 5, 7, 11, 1, 2, 3, 5, 7, 11]
+    text = lambda shift: " ".join(w for w, n in zip(words[shift:] + words[:shift], counts) for _ in range(n))
+    # Both classes have the same counts, each moved half way round, so a text of all words ties.
+    model = tm.train(corpus(spark, [("b", text(0)), ("a", text(6)), ("c", text(0))]))
+    texts = [(i, " ".join(rng.sample(words, 12) * rng.randint(1, 3))) for i in range(200)]
+    assert {r.predicted for r in tm.classify(tm.score_documents(docs(spark, texts), model)).collect()} == {"a"}
+
+
+def test_several_thousand_classes(spark):
+    model = tm.train(corpus(spark, [(f"c{i:05d}", f"word{i} common") for i in range(12_000)]))
+    got = tm.classify(tm.score_documents(docs(spark, [(1, "word11999"), (2, "common"), (3, "word7 common")]), model))
+    assert {r.doc_id: r.predicted for r in got.collect()} == {1: "c11999", 2: "c00000", 3: "c00007"}
+
+
+def test_a_stopped_training_leaves_the_old_model(spark, scratch_dir, monkeypatch):
+    from pathcast.sources import model_store
+
+    path = f"{scratch_dir}/model"
+    train_and_save(corpus(spark, [("p", "a b"), ("q", "c")]), path)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(model_store, "word_likelihoods", stop)
+    with pytest.raises(KeyboardInterrupt):
+        train_and_save(corpus(spark, [("z", "d")]), path)
+    model = model_store.load_model(spark, path)
+    assert sorted(r.label for r in model.classes.collect()) == ["p", "q"] and model.likelihoods.count() == 3
