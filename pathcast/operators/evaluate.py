@@ -214,6 +214,29 @@ def accuracy_by(compared: DataFrame, *group: str) -> DataFrame:
             .withColumn("cacheable_ratio", F.try_divide(F.col("n_cacheable"), F.col("n"))))
 
 
+def cache_read_coverage(valid: DataFrame, clean: DataFrame, min_count: int = MIN_CACHE_COUNT) -> DataFrame:
+    """Share of each forecast day's reads that a cache of the paths predicted 1 would have served.
+
+    ``valid`` holds typed predictions; a path also predicted 0 on the day is
+    not cached. ``n_unread`` are cached paths nobody read and ``missed_reads``
+    the reads of uncached paths worth caching. Every day with a prediction has
+    a row; reads of keys with a null part count in the total only.
+    """
+    cached = valid.groupBy("ds", "full_json_path").agg((F.min("label") == 1).alias("cached"))
+    reads = (clean.join(valid.select("ds").distinct(), "ds", "left_semi")
+             .groupBy(full_json_path().alias("full_json_path"), "ds").agg(F.sum(COUNT).alias("reads")))
+    is_cached, n_reads = F.coalesce("cached", F.lit(False)), F.coalesce("reads", F.lit(0))
+    missed = ~is_cached & (n_reads >= min_count) & F.col("full_json_path").isNotNull()
+    return (cached.join(reads, ["full_json_path", "ds"], "full_outer")
+            .groupBy("ds")
+            .agg(F.count_if(is_cached).alias("n_cached"),
+                 F.count_if(is_cached & (n_reads == 0)).alias("n_unread"),
+                 F.sum(n_reads).alias("total_reads"),
+                 F.sum(F.when(is_cached, n_reads).otherwise(0)).alias("served_reads"),
+                 F.sum(F.when(missed, n_reads).otherwise(0)).alias("missed_reads"))
+            .withColumn("coverage", F.try_divide("served_reads", "total_reads")))
+
+
 def forecast_labels(clean: DataFrame, start: str, end: str, half_life_days: float = 7.0,
                     min_count: int = MIN_CACHE_COUNT) -> DataFrame:
     """Forecast each path's worth-caching label for the day after ``end``.

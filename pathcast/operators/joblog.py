@@ -216,24 +216,31 @@ def job_log_quality_report(job_log: DataFrame, start: str | None = None,
                     "n_unfinished", "n_late", "n_null_xml", "n_seen_before"))
 
 
+def parsed_jobs(statements: DataFrame) -> DataFrame:
+    """``job_id``, ``ds`` and a struct of the job's project, statement, table and parsed calls."""
+    return statements.select("job_id", "ds", F.struct(
+        F.col("project_name"), F.col("sql"), first_from_table("sql").alias("table_name"),
+        json_calls("sql").alias("calls")).alias("job"))
+
+
+def one_per_job(jobs: DataFrame) -> DataFrame:
+    """Of ``parsed_jobs`` with equal id and day, the smallest by project, then statement."""
+    return jobs.groupBy("job_id", "ds").agg(F.min("job").alias("job"))
+
+
 def job_path_access(statements: DataFrame) -> DataFrame:
-    """Calls per job, day and JSON path, with the path's share of its column's calls.
+    """Calls per job, day and JSON path, with the path's share of the job's calls to its column.
 
     ``statements`` has ``job_id``, ``project_name``, ``sql`` and ``ds``. A job
-    repeated with the same id and day counts once. The table is the one after
-    the first FROM and the project is the job's, so attribution is exact for
-    single-table statements; joins, views and nested calls are not resolved.
+    repeated with the same id and day counts once; the share is over all days
+    of the job. The table is the one after the first FROM and the project is
+    the job's, so attribution is exact for single-table statements; joins,
+    views and nested calls are not resolved.
 
-    The calls are parsed before the de-duplicating shuffle, so only the small
-    parsed arrays travel; the per-path counts and the per-column share then
-    reuse that partitioning by (job_id, ds) without another exchange.
+    One exchange by job serves the choice of its row, the counts and the share.
     """
-    parsed = statements.select(
-        "job_id", "ds",
-        F.struct(F.col("project_name"), first_from_table("sql").alias("table_name"),
-                 json_calls("sql").alias("calls")).alias("job"))
-    one_per_job = parsed.groupBy("job_id", "ds").agg(F.min("job").alias("job"))
-    calls = one_per_job.select(
+    jobs = one_per_job(parsed_jobs(statements.repartition("job_id")))
+    calls = jobs.select(
         "job_id", "ds", F.col("job.project_name").alias("project_name"),
         F.col("job.table_name").alias("table_name"),
         F.explode("job.calls").alias("call"))
@@ -241,7 +248,7 @@ def job_path_access(statements: DataFrame) -> DataFrame:
                              F.col("call.col_name").alias("col_name"),
                              F.col("call.json_path").alias("json_path"))
                .agg(F.count(F.lit(1)).alias("json_path_count")))
-    per_column = Window.partitionBy("job_id", "ds", "col_name")
+    per_column = Window.partitionBy("job_id", "col_name")
     return counted.select(
         "job_id", *KEY, "json_path_count",
         (F.col("json_path_count") / F.sum("json_path_count").over(per_column)).alias("frequency"),
@@ -257,3 +264,49 @@ def daily_path_access(job_path_access_df: DataFrame) -> DataFrame:
         *KEY, "json_path_count",
         (F.col("json_path_count") / F.sum("json_path_count").over(per_column)).alias("frequency"),
         "ds")
+
+
+def co_read_paths(job_path_access_df: DataFrame) -> DataFrame:
+    """Pairs of JSON paths of one column that the same job runs read together.
+
+    A run is one job on one day. ``n_together`` counts the runs that read both
+    paths, ``n_a`` and ``n_b`` those that read each, and ``overlap`` is their
+    Jaccard similarity. Runs that read the same set of paths are counted
+    before the set is spread into pairs, so a job that repeats daily costs one set.
+    """
+    column = ["project_name", "table_name", "col_name"]
+    sets = (job_path_access_df.groupBy("job_id", "ds", *column)
+            .agg(F.array_sort(F.collect_set("json_path")).alias("paths"))
+            .groupBy(*column, "paths").agg(F.count(F.lit(1)).alias("runs")))
+    firsts = sets.select(*column, "runs", "paths", F.explode("paths").alias("path_a"))
+    later = F.filter("paths", lambda path: path > F.col("path_a"))
+    pairs = (firsts.select(*column, "runs", "path_a", F.explode(later).alias("path_b"))
+             .groupBy(*column, "path_a", "path_b").agg(F.sum("runs").alias("n_together")))
+    reads = firsts.groupBy(*column, "path_a").agg(F.sum("runs").alias("n"))
+    for side in ("a", "b"):
+        one = reads.select(*[F.col(c).alias(f"_{c}") for c in column], F.col("path_a").alias("_path"),
+                           F.col("n").alias(f"n_{side}"))
+        same = F.col(f"path_{side}") == F.col("_path")
+        for c in column:
+            same &= F.col(c).eqNullSafe(F.col(f"_{c}"))
+        pairs = pairs.join(one, same).drop("_path", *[f"_{c}" for c in column])
+    either = F.col("n_a") + F.col("n_b") - F.col("n_together")
+    return pairs.select(*column, "path_a", "path_b", "n_together", "n_a", "n_b",
+                        (F.col("n_together") / either).alias("overlap"))
+
+
+def recurring_statements(statements: DataFrame, min_days: int = 2) -> DataFrame:
+    """Statements that come back on ``min_days`` days or more with only their dates changed.
+
+    Dates (``yyyymmdd`` or ``yyyy-mm-dd``, no digit beside them) become the
+    word DATE and runs of white space one space; what is left is the
+    ``template``. Runs are counted per day before days are put together.
+    """
+    dated = F.regexp_replace("sql", r"(?<![0-9])(?:[0-9]{8}|[0-9]{4}-[0-9]{2}-[0-9]{2})(?![0-9])", "DATE")
+    template = F.trim(F.regexp_replace(dated, r"[ \t\r\n]+", " "))
+    return (statements.groupBy("project_name", template.alias("template"), "ds")
+            .agg(F.count(F.lit(1)).alias("runs"))
+            .groupBy("project_name", "template")
+            .agg(F.sum("runs").alias("n_runs"), F.count(F.lit(1)).alias("n_days"),
+                 F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds"))
+            .where(F.col("n_days") >= min_days))

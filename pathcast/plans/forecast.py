@@ -68,6 +68,12 @@ def prediction_accuracy_by_project(spark: SparkSession, source_dir: str, out_dir
         "ds", "project_name", "n", "hits", "accuracy", "n_cacheable")
 
 
+def cache_read_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per forecast day: how much of the day's reads a cache of the predicted paths would have served."""
+    valid, _ = evaluate.parse_prediction_lines(read_table(spark, source_dir, "prediction_lines"))
+    return evaluate.cache_read_coverage(valid, cleaned_reads(spark, source_dir, *SPAN))
+
+
 def previous_day_forecast_accuracy(spark: SparkSession, source_dir: str, start: str = SPAN[0],
                                    end: str = SPAN[1]) -> DataFrame:
     """Day by day, accuracy of forecasting each path's label as the previous day's label."""
@@ -159,6 +165,19 @@ SELECT ds, split_part(full_json_path, '@', 1) AS project_name, count(*) AS n,
        count(*) FILTER (WHERE predicted = actual) / count(*) AS accuracy,
        count(*) FILTER (WHERE actual = 1) AS n_cacheable
 FROM ({compared}) GROUP BY ALL
+""",
+        "CACHE_READ_COVERAGE_SQL": f"""
+WITH v AS ({valid}), {clean_cte(*SPAN)},
+c AS (SELECT ds, full_json_path FROM v GROUP BY ALL HAVING min(label) = 1),
+a AS (SELECT {FULL_PATH_SQL} AS full_json_path, ds, sum(json_path_count) AS n FROM clean GROUP BY ALL),
+r AS (SELECT a.ds, sum(n) AS total, sum(n) FILTER (WHERE c.ds IS NULL AND n >= 2 AND a.full_json_path IS NOT NULL) AS missed
+      FROM a LEFT JOIN c ON c.ds = a.ds AND c.full_json_path = a.full_json_path GROUP BY a.ds),
+s AS (SELECT c.ds, count(*) AS n_cached, count(*) FILTER (WHERE n IS NULL) AS n_unread, sum(n) AS served
+      FROM c LEFT JOIN a ON c.ds = a.ds AND c.full_json_path = a.full_json_path GROUP BY c.ds)
+SELECT d.ds, coalesce(n_cached, 0) AS n_cached, coalesce(n_unread, 0) AS n_unread,
+       CAST(coalesce(total, 0) AS BIGINT) AS total_reads, CAST(coalesce(served, 0) AS BIGINT) AS served_reads,
+       CAST(coalesce(missed, 0) AS BIGINT) AS missed_reads, coalesce(served, 0) / nullif(total, 0) AS coverage
+FROM (SELECT DISTINCT ds FROM v) AS d LEFT JOIN r ON r.ds = d.ds LEFT JOIN s ON s.ds = d.ds
 """,
         "PREVIOUS_DAY_FORECAST_ACCURACY_SQL": f"""
 SELECT ds, count(*) AS n, count(*) FILTER (WHERE prev = label) AS hits,
@@ -186,6 +205,7 @@ _SQL = _forecast_sqls()
 PARSE_PREDICTION_LINES_SQL = _SQL["PARSE_PREDICTION_LINES_SQL"]
 SCORE_CACHE_PREDICTIONS_SQL = _SQL["SCORE_CACHE_PREDICTIONS_SQL"]
 PREDICTION_ACCURACY_BY_PROJECT_SQL = _SQL["PREDICTION_ACCURACY_BY_PROJECT_SQL"]
+CACHE_READ_COVERAGE_SQL = _SQL["CACHE_READ_COVERAGE_SQL"]
 PREVIOUS_DAY_FORECAST_ACCURACY_SQL = _SQL["PREVIOUS_DAY_FORECAST_ACCURACY_SQL"]
 LABEL_STABILITY_SQL = _SQL["LABEL_STABILITY_SQL"]
 CACHEABLE_PATH_CANDIDATES_SQL = _SQL["CACHEABLE_PATH_CANDIDATES_SQL"]

@@ -138,6 +138,18 @@ def daily_path_access(spark: SparkSession, source_dir: str, start: str = SPAN[0]
     return _write_days(daily, target, schemas.PATH_READS, start, end)
 
 
+def co_read_paths(spark: SparkSession, source_dir: str, start: str = SPAN[0], end: str = SPAN[1]) -> DataFrame:
+    """Pairs of JSON paths of one column that the same jobs read, to be extracted and cached in one parse."""
+    return joblog.co_read_paths(joblog.job_path_access(_job_statements(spark, source_dir, start, end)))
+
+
+def recurring_statements(spark: SparkSession, source_dir: str, start: str = SPAN[0],
+                         end: str = SPAN[1]) -> DataFrame:
+    """Statements of finished jobs that recur on several days with only their dates changed."""
+    return joblog.recurring_statements(
+        joblog.extract_statements(_log(spark, source_dir), start, end, markers=None))
+
+
 # DuckDB SQL stating the results of the jobs above over the source tables (as
 # views named after them), with the default parameters. Statements are found by
 # cutting the text at the tags and putting the parts together again.
@@ -284,8 +296,8 @@ WITH s0 AS (
   SELECT id AS job_id, project_name, ds, {STATEMENT_SQL} AS sql FROM job_instances
   WHERE {SPAN_SQL} AND status = '5' AND source_xml IS NOT NULL AND {MARKER_SQL}),
 s AS (
-  SELECT job_id, ds, min(project_name) AS project_name, arg_min(sql, project_name) AS sql
-  FROM s0 WHERE sql <> '' GROUP BY job_id, ds),
+  SELECT job_id, ds, project_name, sql FROM s0 WHERE sql <> ''
+  QUALIFY row_number() OVER (PARTITION BY job_id, ds ORDER BY project_name, sql) = 1),
 t AS (
   SELECT job_id, project_name, ds, sql,
          CASE WHEN regexp_matches(sql, '(?i)\\bfrom\\b') THEN
@@ -305,7 +317,7 @@ g AS (
   SELECT job_id, project_name, table_name, col_name, json_path, count(*) AS json_path_count, ds
   FROM c GROUP BY ALL)
 SELECT job_id, project_name, table_name, col_name, json_path, json_path_count,
-       json_path_count / sum(json_path_count) OVER (PARTITION BY job_id, ds, col_name) AS frequency, ds
+       json_path_count / sum(json_path_count) OVER (PARTITION BY job_id, col_name) AS frequency, ds
 FROM g
 """
 
@@ -318,3 +330,35 @@ SELECT project_name, table_name, col_name, json_path, json_path_count,
        ds
 FROM d
 """
+
+CO_READ_PATHS_SQL = f"""
+WITH j AS ({JOB_PATH_ACCESS_SQL}),
+n AS (SELECT project_name, table_name, col_name, json_path, count(*) AS n FROM j GROUP BY ALL),
+p AS (
+  SELECT a.project_name, a.table_name, a.col_name, a.json_path AS path_a, b.json_path AS path_b, count(*) AS n_together
+  FROM j AS a JOIN j AS b ON a.job_id = b.job_id AND a.ds = b.ds AND a.project_name = b.project_name
+    AND a.table_name IS NOT DISTINCT FROM b.table_name AND a.col_name = b.col_name AND a.json_path < b.json_path
+  GROUP BY ALL)
+SELECT p.*, a.n AS n_a, b.n AS n_b, n_together / (a.n + b.n - n_together) AS overlap
+FROM p
+JOIN n AS a ON a.project_name = p.project_name AND a.table_name IS NOT DISTINCT FROM p.table_name
+  AND a.col_name = p.col_name AND a.json_path = path_a
+JOIN n AS b ON b.project_name = p.project_name AND b.table_name IS NOT DISTINCT FROM p.table_name
+  AND b.col_name = p.col_name AND b.json_path = path_b
+"""
+
+
+def _dates_replaced(text: str) -> str:
+    """SQL for ``text`` with dates as the word DATE. Neighbours share the sign between them, hence two passes."""
+    for _ in range(2):
+        text = (f"regexp_replace({text}, '(^|[^0-9])([0-9]{{8}}|[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})($|[^0-9])', "
+                "'\\1DATE\\3', 'g')")
+    return text
+
+
+RECURRING_STATEMENTS_SQL = f"""
+SELECT project_name, trim(regexp_replace({_dates_replaced("sql")}, '[ \\t\\r\\n]+', ' ', 'g'), ' ') AS template,
+       count(*) AS n_runs, count(DISTINCT ds) AS n_days, min(ds) AS first_ds, max(ds) AS last_ds
+FROM ({EXTRACT_DML_STATEMENTS_SQL})
+GROUP BY ALL HAVING count(DISTINCT ds) >= 2
+"""

@@ -89,3 +89,18 @@ def test_days_with_nothing_to_compare_have_a_row(spark):
     rows = [("d1", 1, 1), ("d1", 0, 1), ("d2", 1, None)]
     got = evaluate.accuracy_by(spark.createDataFrame(rows, "ds string, predicted int, actual int"), "ds").orderBy("ds").collect()
     assert [(r.n, r.hits, r.misses, r.accuracy, r.cacheable_ratio) for r in got] == [(2, 1, 1, 0.5, 1.0), (0, 0, 0, None, None)]
+
+
+def test_cache_read_coverage_by_hand(spark):
+    from pathcast.operators import evaluate
+
+    # Day 1: a is cached and read, b is predicted both ways, c is cached and unread. Day 2 has no reads.
+    valid = spark.createDataFrame(
+        [("1", "p@t@c@a", 1), ("1", "p@t@c@a", 1), ("1", "p@t@c@b", 1), ("1", "p@t@c@b", 0), ("1", "p@t@c@c", 1), ("2", "p@t@c@a", 0)],
+        "ds string, full_json_path string, label int")
+    reads = [("a", 6, "1"), ("b", 3, "1"), ("d", 1, "1"), (None, 2, "1"), ("a", 9, "3")]
+    clean = spark.createDataFrame([("p", "t", "c", path, n, ds) for path, n, ds in reads],
+                                  "project_name string, table_name string, col_name string, json_path string, "
+                                  "json_path_count long, ds string")
+    got = sorted(tuple(r) for r in evaluate.cache_read_coverage(valid, clean).collect())
+    assert got == [("1", 2, 1, 12, 6, 3, 0.5), ("2", 0, 0, 0, 0, 0, None)]

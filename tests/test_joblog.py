@@ -100,3 +100,32 @@ def test_scan_days(log):
     assert scan_days(log, "20260302", "20260302").count() == 6
     assert scan_days(log, cols=["id"], limit=3).columns == ["id"]
     assert scan_days(log, None, "20260301").count() == 7
+
+
+def test_share_covers_all_days_of_a_job_and_equal_days_take_the_smallest_statement(spark):
+    # Made-up statements: job a on two days, the second logged twice with different text.
+    stmts = spark.createDataFrame([
+        ("a", "pa", "select get_json_object(c, '$.x') from t", "20260301"),
+        ("a", "pa", "select get_json_object(c, '$.y') from t", "20260302"),
+        ("a", "pa", "select get_json_object(c, '$.z') from a", "20260302"),
+    ], "job_id string, project_name string, sql string, ds string")
+    got = sorted((r.ds, r.json_path, r.json_path_count, r.frequency) for r in joblog.job_path_access(stmts).collect())
+    assert got == [("20260301", "x", 1, 0.5), ("20260302", "y", 1, 0.5)]
+
+
+def test_co_read_paths_count_runs_not_calls(spark):
+    reads = [("a", "x", "1", 5), ("a", "y", "1", 1), ("a", "x", "2", 1), ("a", "y", "2", 1), ("b", "x", "1", 1),
+             ("b", "z", "1", 1), ("c", "y", "1", 9)]
+    access = spark.createDataFrame([(job, "p", None, "c", path, n, ds) for job, path, ds, n in reads],
+                                   "job_id string, project_name string, table_name string, col_name string, "
+                                   "json_path string, json_path_count long, ds string")
+    got = sorted(tuple(r)[3:] for r in joblog.co_read_paths(access).collect())
+    assert got == [("x", "y", 2, 3, 3, 0.5), ("x", "z", 1, 3, 1, 1 / 3)]
+
+
+def test_recurring_statements_ignore_dates_and_white_space(spark):
+    texts = [("select 1 from t where ds=20260301", "1"), (" select 1\r\n from\tt where ds=2026-03-02 ", "2"),
+             ("select 1 from t where ds=202603021", "2"), ("select 2", "1"), ("select 2", "1")]
+    stmts = spark.createDataFrame([("p", sql, ds) for sql, ds in texts], "project_name string, sql string, ds string")
+    got = [tuple(r) for r in joblog.recurring_statements(stmts).collect()]
+    assert got == [("p", "select 1 from t where ds=DATE", 2, 2, "1", "2")]
