@@ -155,7 +155,7 @@ def materialize(df: DataFrame, target: str, mode: str = "overwrite", in_place: b
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "^^", cols: Sequence[str] | None = None,
-                    null_value: str = "", limit: int | None = None, mode: str = "overwrite") -> None:
+                    null_value: str = "", mode: str = "overwrite") -> None:
     """Export rows as lines of text joined by ``sep`` with no quoting or trimming.
 
     Row order within each output file follows the DataFrame's partition order,
@@ -163,8 +163,5 @@ def write_delimited(df: DataFrame, path: str, sep: str = "^^", cols: Sequence[st
     key's rows together and in order.
     """
     cols = list(cols or df.columns)
-    out = df
-    if limit is not None:
-        out = out.limit(limit)
     parts = [F.coalesce(F.col(c).cast("string"), F.lit(null_value)) for c in cols]
-    out.select(F.concat_ws(sep, *parts).alias("value")).write.mode(mode).text(path)
+    df.select(F.concat_ws(sep, *parts).alias("value")).write.mode(mode).text(path)
