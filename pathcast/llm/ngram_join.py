@@ -15,8 +15,8 @@ from pathcast.llm.graph import components, linked_nodes
 from pathcast.llm.hashing import grouped, mixed, shingle_sets, tabled, text_blocks
 from pathcast.llm.tables import staged
 
-# Shingles that a task compares at a time; larger buckets are cut into blocks.
-BLOCK_SHINGLES = 1_000_000
+# Shingles and texts that a task compares at a time; larger buckets are cut into blocks.
+BLOCK_SHINGLES, BLOCK_TEXTS = 1_000_000, 2000
 
 
 def band_count(similarity: float, recall: float, rows: int) -> int:
@@ -96,6 +96,17 @@ def verified_links(batches: Iterable[pd.DataFrame], similarity: float) -> Iterat
         yield linked_nodes(group["node"], group["copies"], a, b)
 
 
+def comparisons(texts: DataFrame) -> DataFrame:
+    """Deal the texts of every bucket to tasks that hold few shingles and few texts.
+
+    A task keeps a number for each two of its texts, so a short text takes as
+    much of a block as its share of ``BLOCK_TEXTS``.
+    """
+    block = 4 * BLOCK_SHINGLES
+    size = F.greatest(F.length("shingles"), F.lit(block // BLOCK_TEXTS))
+    return bucket_tasks(texts.select("node", size.alias("size"), F.posexplode("bands").alias("band", "hash")), block)
+
+
 def similar_documents(
     documents: DataFrame, similarity: float = 0.8, words: int = 5, recall: float = 0.9995, rows: int = 5
 ) -> DataFrame:
@@ -130,10 +141,9 @@ def similar_documents(
     )
     texts = staged(texts, "texts")
 
-    places = texts.select("node", F.length("shingles").alias("size"), F.posexplode("bands").alias("band", "hash"))
-    members = bucket_tasks(places, 4 * BLOCK_SHINGLES)
     checked = (
-        members.join(texts, "node")
+        comparisons(texts)
+        .join(texts, "node")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInPandas(

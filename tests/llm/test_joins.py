@@ -2,10 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pathcast.llm.embedding_links import cell_hashes, nearest_cells, similar_vectors
 from pathcast.llm.graph import components
-from pathcast.llm.ngram_join import band_count, similar_documents
+from pathcast.llm.ngram_join import BLOCK_TEXTS, band_count, comparisons, similar_documents
 from tests.llm.texts import documents, sentence, words_of
 
 
@@ -49,6 +50,15 @@ def test_similar_documents_of_repeated_rows_and_missing_ids(spark):
     assert sorted((r["doc_id"] or 0, r["class_id"] or 0, r["n_links"]) for r in found) == [(0, 0, 0), (1, 1, 2), (1, 1, 2), (2, 1, 2)]
 
 
+def test_tasks_of_many_short_texts_stay_small(spark):
+    # 30,000 texts of 26 shingles that agree in a band.
+    texts = spark.range(30_000).selectExpr("id AS node", "cast(repeat('x', 104) AS binary) AS shingles", "array(1L) AS bands")
+    tasks = comparisons(texts).groupBy("bucket").agg(F.count("*").alias("texts"))
+    blocks = 30_000 // BLOCK_TEXTS
+    assert tasks.count() == blocks * (blocks + 1) // 2
+    assert tasks.agg(F.max("texts")).first()[0] < 2.2 * BLOCK_TEXTS
+
+
 def test_similar_documents_of_an_empty_table(spark):
     assert similar_documents(documents(spark, [])).count() == 0
 
