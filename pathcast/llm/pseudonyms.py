@@ -16,12 +16,17 @@ FIRST_DAY, DAY_ROOT = "1900-01-01", 270
 # Numbers stand free: no letter, digit or joining sign right before or after them.
 # The look ahead comes first, as it rules out most places at once.
 START, END = r"(?=[0-9+])(?<![\p{L}0-9_+./-])", r"(?![\p{L}0-9_]|[./-][0-9])"
-CARD = r"[0-9](?:[ -]?[0-9]){12,18}"
 PHONE = r"\+[0-9]{1,3}[ -]?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ -]?[0-9]{2,4}){2,3}"
 ADDRESS = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"
 DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 DAY_FIRST = r"[0-9]{2}[./][0-9]{2}[./][0-9]{4}"
-NUMBER = rf"{START}(?:{DATE}|{DAY_FIRST}|{ADDRESS}|{PHONE}|{CARD}){END}"
+# All groups of digits in a row, 13 digits at least, up to a date: a card may stand among other numbers.
+GROUP = r"[0-9]++(?![\p{L}_]|[./][0-9])"
+CARD = rf"(?=[0-9](?:[ -]?[0-9]){{12}}){GROUP}(?:[ -](?!{DATE}(?![0-9-])){GROUP})*+"
+NUMBER = rf"{START}(?:{DATE}(?=[Tt][0-9]{{2}})|(?:{DATE}|{DAY_FIRST}|{ADDRESS}|{PHONE}){END}|{CARD})"
+# Lengths of card numbers, the most common first. Inside a row of groups, only the last group of a card has fewer than 4 digits.
+CARD_LENGTHS = (16, 15, 19, 18, 17, 14, 13)
+CARD_INSIDE = r"(?<![0-9])(?=([0-9](?:(?:(?<=[0-9]{4})[ -])?[0-9]){%d})(?![0-9]))"
 MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 
 
@@ -94,11 +99,23 @@ def new_card(text: Column, key: Column) -> Column:
 
     def new(digits: Column) -> Column:
         body = permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
-        return F.when(check_sum(digits) == 0, once(once(body, checked), lambda number: refilled(text, number)))
+        valid = F.length(digits).between(min(CARD_LENGTHS), max(CARD_LENGTHS)) & (check_sum(digits) == 0)
+        return F.when(valid, once(once(body, checked), lambda number: refilled(text, number)))
 
     return once(F.regexp_replace(text, "[^0-9]", ""), new)
 
 
+def new_cards(text: Column, key: Column) -> Column:
+    """``text`` as another card number if it is one, or else with others for those inside it."""
+    inside = F.flatten(F.array(*[F.regexp_extract_all(text, F.lit(CARD_INSIDE % (n - 1)), F.lit(1)) for n in CARD_LENGTHS]))
+
+    def without(now: Column, card: Column) -> Column:
+        place = F.concat(F.lit("(?<![0-9])"), card, F.lit("(?![0-9])"))
+        return F.coalesce(once(new_card(card, key), lambda new: F.when(new.isNotNull(), F.regexp_replace(now, place, new))), now)
+
+    return F.coalesce(new_card(text, key), F.aggregate(inside, text, without))
+
+
 def new_phone(text: Column, key: Column) -> Column:
     """The same country code, with the other digits permuted."""
     country = F.regexp_extract(text, r"^\+[0-9]{1,3}", 0)
@@ -115,15 +132,45 @@ def new_address(text: Column, key: Column) -> Column:
     return F.when(F.array_max(parts) < 256, F.array_join(new, "."))
 
 
+def new_day(day: Column, key: Column) -> Column:
+    """Permute the days, given as numbers from ``FIRST_DAY`` on.
+
+    Days after the 12th of a month stay among themselves, so a date that can
+    only be read month first still can, and no two dates are written alike.
+    """
+
+    def late(number: Column) -> Column:
+        return F.dayofmonth(F.date_add(F.lit(FIRST_DAY).cast("date"), number.cast("int"))) > 12
+
+    def moved(now: Column) -> Column:
+        state = feistel(F.floor(now / DAY_ROOT), now % DAY_ROOT, F.lit(DAY_ROOT), F.lit(DAY_ROOT), key)
+        return once(state, lambda pair: pair["left"] * DAY_ROOT + pair["right"])
+
+    # A step ends on the right side in two or three of five cases, so 200 are always enough.
+    return F.aggregate(F.sequence(F.lit(1), F.lit(200)), moved(day), lambda now, _: F.when(late(now) == late(day), now).otherwise(moved(now)))
+
+
 def new_date(text: Column, key: Column) -> Column:
-    """Another date for a valid one in the permuted range, written alike; null for others."""
+    """Another date for a valid one in the permuted range, written alike; null for others.
+
+    With slashes, the month comes first where the day can't.
+    """
     year_first = text.rlike(r"^[0-9]{4}")
-    iso = F.when(year_first, text).otherwise(F.regexp_replace(text, r"^(..).(..).(....)$", "$3-$2-$1"))
-    day = F.date_diff(iso.try_cast("date"), F.lit(FIRST_DAY).cast("date"))
-    state = feistel(F.floor(day / DAY_ROOT), day % DAY_ROOT, F.lit(DAY_ROOT), F.lit(DAY_ROOT), key)
-    new = F.date_add(F.lit(FIRST_DAY).cast("date"), (state["left"] * DAY_ROOT + state["right"]).cast("int")).cast("string")
-    same = F.concat(F.substring(new, 9, 2), F.substring(text, 3, 1), F.substring(new, 6, 2), F.substring(text, 6, 1), F.substring(new, 1, 4))
-    return F.when((day >= 0) & (day < DAY_ROOT**2), F.when(year_first, new).otherwise(same))
+    month_first = text.rlike(r"^(?:0[1-9]|1[0-2])/(?:1[3-9]|[23][0-9])/")
+    order = F.when(month_first, "$3-$1-$2").otherwise("$3-$2-$1")
+    iso = F.when(year_first, text).otherwise(F.regexp_replace(text, F.lit(r"^(..).(..).(....)$"), order))
+
+    def written(new: Column) -> Column:
+        day, month = F.substring(new, 9, 2), F.substring(new, 6, 2)
+        first, second = F.when(month_first, month).otherwise(day), F.when(month_first, day).otherwise(month)
+        same = F.concat(first, F.substring(text, 3, 1), second, F.substring(text, 6, 1), F.substring(new, 1, 4))
+        return F.when(year_first, new).otherwise(same)
+
+    def new(day: Column) -> Column:
+        moved = F.date_add(F.lit(FIRST_DAY).cast("date"), new_day(day, key).cast("int")).cast("string")
+        return F.when((day >= 0) & (day < DAY_ROOT**2), once(moved, written))
+
+    return once(F.date_diff(iso.try_cast("date"), F.lit(FIRST_DAY).cast("date")).cast("long"), new)
 
 
 def new_mail(text: Column, key: Column) -> Column:
@@ -133,12 +180,12 @@ def new_mail(text: Column, key: Column) -> Column:
 
 
 def new_number(text: Column, key: Column) -> Column:
-    """The pseudonym of one match of ``NUMBER``; null if the match is not valid."""
+    """The pseudonym of one match of ``NUMBER``; null or unchanged if nothing in it is valid."""
     return (
         F.when(text.rlike(f"^(?:{DATE}|{DAY_FIRST})$"), new_date(text, key))
         .when(text.rlike(f"^{ADDRESS}$"), new_address(text, key))
         .when(text.startswith("+"), new_phone(text, key))
-        .otherwise(new_card(text, key))
+        .otherwise(new_cards(text, key))
     )
 
 
@@ -157,7 +204,9 @@ def pseudonymized(documents: DataFrame, key: str | None = None) -> DataFrame:
     permutation under a secret key. Mail addresses get a keyed name. Equal
     values get equal pseudonyms, so they stay linked across documents, and
     different numbers and dates stay different. Numbers that only look alike
-    (a wrong checksum, an impossible date) stay as they are.
+    (a wrong checksum, an impossible date) stay as they are. A card number is
+    also found next to other numbers, such as its security code, and a date
+    before a time. Dates with slashes are read day first where that is possible.
 
     ``key`` defaults to the session's setting ``pathcast.pseudonym.key``. If
     that is unset a new key is drawn, and values are linked within this result
