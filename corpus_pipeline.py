@@ -6,7 +6,9 @@ it keeps, with the same columns; the last returns the packed sequences.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pathcast.llm.contamination import contaminated_documents
 from pathcast.llm.ngram_join import similar_documents
@@ -22,13 +24,33 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.where("predicted = 0").select(docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row in ``_row``: its place in the files it is read from.
+
+    Documents that don't come straight from files are written first.
+    """
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        docs = staged(docs, "documents")
+    files = docs.select(F.col("_metadata.file_path").alias("_file")).distinct().coalesce(1)
+    files = staged(files.withColumn("_first", F.monotonically_increasing_id() * 2**40), "files")
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    return placed.join(F.broadcast(files), "_file").select(*docs.columns, (F.col("_first") + F.col("_index")).alias("_row"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of every group of similar ones.
+    """Keep one document of every group of similar ones, that with the smallest doc_id.
 
-    Rows without a doc_id stay; rows that share one stay or go together.
+    Each row is a document of its own, also where rows share a doc_id or have none.
     """
-    others = similar_documents(docs).where("class_id <> doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    groups = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text")).where("n_links > 0")
+    members = staged(rows.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "class_id"), "_row"), "members")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = members.groupBy("class_id").agg(first).select("first._row")
+    others = members.join(kept, "_row", "left_anti").select("_row")
+    return rows.join(others, "_row", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,3 +28,14 @@ def test_each_stage_keeps_what_it_should(spark, scratch_dir):
     assert "4111111111111111" in kept["decontamination"][403] and "4111111111111111" not in kept["personal_data"][403]
     packed = corpus_pipeline.run(spark, scratch_dir)
     assert {r["doc_id"] for r in packed.select("doc_id").distinct().collect()} == clean | {403, 404}
+
+
+def test_one_row_of_each_group_stays(spark, scratch_dir):
+    copied, other, clean, unnamed = (" ".join(sentence(i, 40)) for i in range(4))
+    rows = [(5, copied), (5, copied), (3, copied + " more"), (None, copied), (3, clean), (None, unnamed), (None, unnamed), (7, other), (None, None), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.repartition(3).write.parquet(f"{scratch_dir}/documents")
+    for source in (docs, spark.read.parquet(f"{scratch_dir}/documents")):
+        kept = corpus_pipeline.drop_near_duplicates(spark, source, scratch_dir).collect()
+        expected = [(3, copied + " more"), (3, clean), (None, unnamed), (7, other), (None, None), (8, None)]
+        assert sorted(map(str, map(tuple, kept))) == sorted(map(str, expected))
