@@ -23,6 +23,7 @@ from pathcast.functions.statements import (
     json_calls,
     normalize_sql,
 )
+from pathcast.session import checkpoint_dir
 from pathcast.sources.tables import in_days
 
 FINISHED = "5"   # status code of a finished (terminated) job instance
@@ -146,9 +147,16 @@ def owner_json_usage(job_log: DataFrame, start: str | None = None, end: str | No
                  .agg(F.count(F.lit(1)).alias("n_json_jobs"),
                       F.sum("json_count").cast("long").alias("json_calls"),
                       F.count_distinct("project_name").alias("n_projects")))
-    # One row per owner: the ranking window sees the (small) per-owner table only.
-    order = Window.orderBy(F.col("json_calls").desc(), F.col("owner_kp").asc())
-    return per_owner.withColumn("rank", F.row_number().over(order))
+    # Owners are ranked inside ranges of the order; the checkpoint keeps the ranges the same for both uses.
+    order = [F.col("json_calls").desc(), F.col("owner_kp").asc()]
+    checkpoint_dir(job_log.sparkSession)
+    ranges = per_owner.repartitionByRange(*order).withColumn("part", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = (ranges.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+              .select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+    place = F.row_number().over(Window.partitionBy("part").orderBy(*order))
+    return (ranges.withColumn("place", place).join(F.broadcast(before), "part")
+            .select(*per_owner.columns, (F.col("before") + F.col("place")).cast("int").alias("rank")))
 
 
 def json_job_runtime_profile(job_log: DataFrame, start: str | None = None,

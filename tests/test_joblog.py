@@ -1,6 +1,7 @@
 """Job-log operators on hand-built rows covering the edge cases of markers, statements and state."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from pathcast import schemas
 from pathcast.operators import joblog
@@ -59,6 +60,22 @@ def test_daily_counts(log):
     assert dml == {"20260301": 4, "20260302": 4}
 
 
+def test_owners_are_ranked_in_several_tasks(spark):
+    call = "get_json_object(p, '$.a') "
+    # Made-up owners with one to seven calls each.
+    rows = [("pa", f"j{i}", "n", f"{i:04}", "owner", "5", 1, T0, T0 + 5, xml(call * (1 + i % 7)), "20260301") for i in range(400)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = joblog.owner_json_usage(spark.createDataFrame(rows, schemas.JOB_INSTANCES))
+        got = ranked.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    expected = sorted(range(400), key=lambda i: (-(i % 7), i))
+    assert [r.owner_kp for r in sorted(got, key=lambda r: r["rank"])] == [f"{i:04}" for i in expected]
+    assert sorted(r["rank"] for r in got) == list(range(1, 401))
+    assert len({r.task for r in got}) > 1
+
+
 def test_statements(log):
     got = {r.id: r.sql for r in joblog.extract_statements(log, keep=("id",)).collect()}
     assert got["j1"] == "select get_json_object(p, '$.a') from t"
