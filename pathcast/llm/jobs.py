@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathcast.llm.contamination import contaminated_documents
+from pathcast.llm.conversation_repair import repair_report
 from pathcast.llm.embedding_links import similar_vectors
 from pathcast.llm.language_id import page_languages
 from pathcast.llm.ngram_join import similar_documents
 from pathcast.llm.packing import pack_documents
 from pathcast.llm.pseudonyms import pseudonymized
+from pathcast.llm.quality_votes import quality_scores
 from pathcast.llm.repeated_spans import without_repeats
 from pathcast.llm.secret_scan import secret_report
+from pathcast.llm.spelling_variants import spelling_variants
 from pathcast.llm.tables import read_table
 from pathcast.llm.token_counts import section_token_counts
 from pathcast.llm.toxicity import toxicity_scores
@@ -23,6 +26,21 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     return toxicity_scores(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels"))
 
 
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document, by the votes of its nearest labelled neighbours."""
+    return quality_scores(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels"))
+
+
+def word_forms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The common form of every word that is a rare spelling of one."""
+    return spelling_variants(read_table(spark, source_dir, "documents"))
+
+
+def conversation_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Faults of every conversation and its cheapest repair."""
+    return repair_report(read_table(spark, source_dir, "conversations"))
+
+
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document cut and packed into training sequences of 2048 tokens."""
     return pack_documents(read_table(spark, source_dir, "documents"))
