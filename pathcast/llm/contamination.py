@@ -12,18 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathcast.llm.hashing import WORD_BYTES, text_blocks
+from pathcast.llm.tables import map_rows
 
 # The test items are sent to the tasks in blocks of at most this much text.
 ITEM_BLOCK_BYTES = 16_000_000
+# Postings that are intersected at a time.
+BATCH_POSTINGS = 1_000_000
 # Keeps only word bytes, in lower case, and turns all others into spaces.
 TO_WORDS = bytes(b or ord(" ") for b in WORD_BYTES.tolist())
 
 
 class Phrases(NamedTuple):
-    """Test phrases of one length: a row of term numbers each, and the item it is from."""
+    """The distinct test phrases of one length, a row of term numbers each, and pairs of phrase and item sorted by phrase."""
 
     terms: np.ndarray
-    items: np.ndarray
+    owners: np.ndarray
 
 
 def test_phrases(texts: list[bytes], window: int) -> tuple[dict[bytes, int], list[Phrases]]:
@@ -40,7 +43,11 @@ def test_phrases(texts: list[bytes], window: int) -> tuple[dict[bytes, int], lis
             rows, owners = by_length.setdefault(size, ([], []))
             rows.append(terms[start : start + size])
             owners.append(item)
-    return vocabulary, [Phrases(np.array(t, dtype=np.int64), np.array(i)) for t, i in by_length.values()]
+    found = []
+    for rows, owners in by_length.values():
+        terms, phrase = np.unique(np.array(rows, dtype=np.int64), axis=0, return_inverse=True)
+        found.append(Phrases(terms, np.unique(np.stack([phrase.ravel(), owners], axis=1), axis=0)))
+    return vocabulary, found
 
 
 class PositionalIndex:
@@ -62,23 +69,33 @@ class PositionalIndex:
         self.postings = known[np.argsort(self.terms[known], kind="stable")]
         self.first = np.searchsorted(self.terms[self.postings], np.arange(unknown + 1))
 
-    def near(self, phrases: Phrases, slack: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (phrase, start) where the phrase occurs.
+    def near(self, terms: np.ndarray, slack: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs (phrase, start) where a phrase occurs, some phrases at a time.
 
         Starts from the postings of each phrase's rarest term, shifted by its
         offset, and keeps those that the postings of the next rarer terms
         confirm. With ``slack``, a term may stand up to that many words from its place.
         """
-        counts = np.diff(self.first)[phrases.terms]
+        lengths = np.diff(self.first)[terms].min(axis=1)
+        # Phrases without postings are done; the others share out the postings to look at.
+        some = np.flatnonzero(lengths)
+        part = np.cumsum(lengths[some]) // BATCH_POSTINGS
+        for rows in np.split(some, np.flatnonzero(np.diff(part)) + 1):
+            phrase, start = self.intersected(terms[rows], slack)
+            yield rows[phrase], start
+
+    def intersected(self, terms: np.ndarray, slack: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs (row of ``terms``, start) where the row occurs."""
+        counts = np.diff(self.first)[terms]
         order = np.argsort(counts, axis=1, kind="stable")
         rows = np.arange(len(counts))
         rarest = order[:, 0]
         lengths = counts[rows, rarest]
         phrase = np.repeat(rows, lengths)
         place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        start = self.postings[self.first[phrases.terms[phrase, rarest[phrase]]] + place] - rarest[phrase]
+        start = self.postings[self.first[terms[phrase, rarest[phrase]]] + place] - rarest[phrase]
         for step in order.T[1:]:
-            term, offset = phrases.terms[phrase, step[phrase]], step[phrase]
+            term, offset = terms[phrase, step[phrase]], step[phrase]
             kept = np.zeros(len(phrase), dtype=bool)
             for shift in range(-slack, slack + 1):
                 at = start + offset + shift
@@ -99,12 +116,17 @@ def marked(
         hit = np.zeros(len(index.terms) + 1, dtype=np.int64)
         pairs = []
         for group in phrases:
-            phrase, start = index.near(group, slack)
-            # A loose match at a text's edge may reach over it, into the gap.
-            np.add.at(hit, np.maximum(start, 0), 1)
-            np.add.at(hit, np.minimum(start + group.terms.shape[1], len(hit) - 1), -1)
-            middle = start + group.terms.shape[1] // 2
-            pairs.append(np.stack([np.searchsorted(index.starts, middle, side="right") - 1, group.items[phrase]], axis=1))
+            for phrase, start in index.near(group.terms, slack):
+                # A loose match at a text's edge may reach over it, into the gap.
+                np.add.at(hit, np.maximum(start, 0), 1)
+                np.add.at(hit, np.minimum(start + group.terms.shape[1], len(hit) - 1), -1)
+                middle = start + group.terms.shape[1] // 2
+                document = np.searchsorted(index.starts, middle, side="right") - 1
+                quoted = np.unique(np.stack([document, phrase], axis=1), axis=0)
+                first, last = np.searchsorted(group.owners[:, 0], quoted[:, 1]), np.searchsorted(group.owners[:, 0], quoted[:, 1], side="right")
+                sizes = last - first
+                place = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+                pairs.append(np.stack([np.repeat(quoted[:, 0], sizes), group.owners[place, 1]], axis=1))
         covered = np.cumsum(hit[:-1]) > 0
         found: dict[int, set[str]] = {}
         for document, item in np.unique(np.concatenate(pairs), axis=0) if pairs else ():
@@ -171,9 +193,11 @@ def contaminated_documents(
         carried = dict(zip(names, types))
         if i < len(blocks) - 1:
             carried["text"] = "string"
-        found = found.mapInPandas(
+        found = map_rows(
+            found,
             lambda batches, items=items, carried=list(carried): marked(batches, items, window, slack, carried),
             "".join(f"{n} {t}, " for n, t in carried.items()) + "n_words long, n_hit long, hits binary, items array<string>",
+            names,
         )
     return found.select(
         *[F.col(n).alias(c) for c, n in zip(keep, names)],

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pathcast.llm.hashing import text_blocks
-from pathcast.llm.tables import staged
+from pathcast.llm.tables import map_rows, staged
 
 # Letter trigrams are counted in this many buckets.
 BUCKETS = 1 << 15
@@ -48,8 +48,8 @@ def likelihoods(batches: Iterable[pd.DataFrame], table: np.ndarray) -> Iterator[
 
 
 def visible_text(html: Column) -> Column:
-    """A page's text: no scripts, styles, comments, tags or entities."""
-    hidden = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w{1,10};"
+    """A page's text: no scripts, styles, comments, tags or entities. What is never closed goes on to the page's end."""
+    hidden = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^>]*+(?:>|\z)|&#?\w{1,10};"
     return F.regexp_replace(html, hidden, " ")
 
 
@@ -92,9 +92,8 @@ def page_languages(pages: DataFrame, documents: DataFrame, max_documents: int =
     table[np.searchsorted(langs, counts["lang"]), counts["bucket"]] += counts["n"]
     table = np.log(table / table.sum(axis=1, keepdims=True))
     id_type = pages.schema["page_id"].dataType.simpleString()
-    judged = source.mapInPandas(
-        lambda batches: likelihoods(batches, table), f"page_id {id_type}, host string, declared string, text_score array<double>"
-    )
+    fields = f"page_id {id_type}, host string, declared string, text_score array<double>"
+    judged = map_rows(source, lambda batches: likelihoods(batches, table), fields, ("page_id",))
     judged = judged.withColumn("guess", F.array_position("text_score", F.array_max("text_score")).cast("int") - 1)
     judged = judged.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("ending", F.substring_index("host", ".", -1))
     judged = staged(judged, "judged")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from pathcast.llm.bpe import encoder, read_ranks
 from pathcast.llm.hashing import text_blocks
+from pathcast.llm.tables import map_rows
 
 # Documents are packed in blocks of about this many sequences.
 BLOCK_SEQUENCES = 1024
@@ -132,7 +133,8 @@ def pack_documents(
     null doc_id stays null. Other columns are ignored.
     """
     ranks = read_ranks(tokenizer_dir)
-    return documents.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInPandas(
+    return map_rows(
+        documents.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text"),
         lambda batches: packed(batches, ranks, length, end_id, width),
         "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long",
     )

@@ -27,7 +27,7 @@ NUMBER = rf"{START}(?:{DATE}(?=[Tt][0-9]{{2}})|(?:{DATE}|{DAY_FIRST}|{ADDRESS}|{
 # Lengths of card numbers, the most common first. Inside a row of groups, only the last group of a card has fewer than 4 digits.
 CARD_LENGTHS = (16, 15, 19, 18, 17, 14, 13)
 CARD_INSIDE = r"(?<![0-9])(?=([0-9](?:(?:(?<=[0-9]{4})[ -])?[0-9]){%d})(?![0-9]))"
-MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -209,11 +209,14 @@ def pseudonymized(documents: DataFrame, key: str | None = None) -> DataFrame:
     before a time. Dates with slashes are read day first where that is possible.
 
     ``key`` defaults to the session's setting ``pathcast.pseudonym.key``. If
-    that is unset a new key is drawn, and values are linked within this result
-    only. Null texts stay null, texts without such data stay as they are, and
+    that is unset a new key is drawn and kept there, so that values are linked
+    within the session only. Null texts stay null, texts without such data stay as they are, and
     repeated rows stay equal.
     """
-    secret = F.lit(key or documents.sparkSession.conf.get(KEY_CONF, None) or token_hex(16))
+    settings = documents.sparkSession.conf
+    if not key and not settings.get(KEY_CONF, None):
+        settings.set(KEY_CONF, token_hex(16))
+    secret = F.lit(key or settings.get(KEY_CONF))
     text = F.col("text")
     numbers = F.when(text.rlike(NUMBER), replaced(text, NUMBER, lambda match: new_number(match, secret))).otherwise(text)
     mails = F.when(text.contains("@"), replaced(text, MAIL, lambda match: new_mail(match, secret))).otherwise(text)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pathcast.llm.buckets import bucket_tasks
 from pathcast.llm.hashing import BASE, grouped, mixed, tabled, text_blocks
-from pathcast.llm.tables import staged
+from pathcast.llm.tables import map_rows, staged
 
 # Length of the strings whose hashes choose the anchors: a power of two.
 GRAM = 32
@@ -26,7 +26,8 @@ def gram_hashes(letters: np.ndarray) -> np.ndarray:
     while size < GRAM:
         hashes = hashes[:-size] + np.uint64(factor) * hashes[size:]
         size, factor = 2 * size, factor * factor % 2**64
-    return mixed(hashes)
+    # Zero is left for places without an anchor.
+    return np.maximum(mixed(hashes), np.uint64(1 << 32))
 
 
 def sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
@@ -234,6 +235,5 @@ def without_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
     spans = found.select("text_key", "at", node).join(covered, "node").groupBy("text_key").agg(
         F.collect_set(F.struct((F.col("at") - F.col("before")).alias("start"), (F.col("at") + F.col("after")).alias("end"))).alias("spans")
     )
-    return source.join(spans, "text_key", "left").select("doc_id", "text", "spans").mapInPandas(
-        kept, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    )
+    cut = source.join(spans, "text_key", "left").select("doc_id", "text", "spans")
+    return map_rows(cut, kept, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pathcast.llm.bpe import encoder, read_ranks
 from pathcast.llm.hashing import text_blocks
+from pathcast.llm.tables import map_rows
 
 RULES = ("first", "last", "most")
 
@@ -81,6 +82,8 @@ def section_token_counts(documents: DataFrame, rule: str = "first", tokenizer_di
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")
     ranks = read_ranks(tokenizer_dir)
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(
-        lambda batches: counted(batches, ranks, rule), "doc_id long, section int, start long, end long, n_tokens long"
+    return map_rows(
+        documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")),
+        lambda batches: counted(batches, ranks, rule),
+        "doc_id long, section int, start long, end long, n_tokens long",
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pathcast.llm.contamination import TO_WORDS
 from pathcast.llm.hashing import text_blocks
-from pathcast.llm.tables import staged
+from pathcast.llm.tables import map_rows, staged
 
 # Words that address the reader, in English, German, French and Spanish.
 SECOND_PERSON = frozenset(
@@ -165,14 +165,14 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, max_labels: int = 5
 
     totals = (counts[1], counts[0])
     found = teaching.mapInPandas(entry_counts, "entry binary, toxic long, other long").groupBy("entry").agg(F.sum("toxic"), F.sum("other"))
-    # A fixed number of entries at most, the most frequent in toxic texts first.
+    # Their number is bounded by the words of the labelled documents.
     found = found.where(F.col("sum(toxic)") * totals[1] > 10 * F.col("sum(other)") * totals[0]).where("`sum(toxic)` > 2")
-    lexicon = {bytes(r[0]): (r[1], r[2]) for r in found.orderBy(F.desc("sum(toxic)"), "entry").limit(20_000).collect()}
+    lexicon = {bytes(r[0]): (r[1], r[2]) for r in found.collect()}
     lexicon = {k: n for k, n in lexicon.items() if entry_weight(*n, *totals)}
 
     def featured(rows: DataFrame, columns: list[str]) -> DataFrame:
         fields = "".join(f"{c} double, " for c in FEATURES) + ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in columns)
-        table = rows.mapInPandas(lambda batches: text_features(batches, lexicon, totals, columns), fields)
+        table = map_rows(rows, lambda batches: text_features(batches, lexicon, totals, columns), fields, columns)
         return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(table)
 
     sample = learned.withColumn("seen", F.when(F.col("part") < 4, F.col("toxic")))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from pathcast.llm.bpe import Encoder, read_ranks
 from pathcast.llm.packing import balanced, capacities, pack_documents
 from pathcast.llm.token_counts import section_token_counts
 from tests.llm.texts import documents, sentence
@@ -93,3 +94,18 @@ def test_tokens_over_a_line_end_follow_the_rule(spark):
     assert sum(first) == sum(last) and first != last
     with pytest.raises(ValueError):
         section_token_counts(text, "middle")
+
+
+def test_end_marks_and_very_long_blanks_equal_the_tokenizer():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encode = Encoder(read_ranks()).encode
+    blanks = " " * 1_100_000
+    for text in ("a <|endoftext|> b<|endoftext|>", blanks, f"a{blanks}b", f"{blanks}<|endoftext|>\t\n", "　" * 120_000 + " 1"):
+        assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_ids_beside_a_null_stay_exact(spark):
+    big = 2**60 + 1
+    rows = spark.createDataFrame([(None, "some words"), (big, "some words")], "doc_id long, text string").coalesce(1)
+    assert {r["doc_id"] for r in pack_documents(rows).collect()} == {None, big}
+    assert {r["doc_id"] for r in section_token_counts(rows).collect()} == {None, big}
