@@ -14,7 +14,7 @@ from pathcast.llm.contamination import contaminated_documents
 from pathcast.llm.ngram_join import similar_documents
 from pathcast.llm.packing import pack_documents
 from pathcast.llm.pseudonyms import pseudonymized
-from pathcast.llm.tables import read_table, staged
+from pathcast.llm.tables import passing_tables, read_table, staged
 from pathcast.llm.toxicity import toxicity_scores
 
 
@@ -45,12 +45,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Each row is a document of its own, also where rows share a doc_id or have none.
     """
     rows = numbered(docs)
-    groups = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text")).where("n_links > 0")
-    members = staged(rows.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "class_id"), "_row"), "members")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
-    kept = members.groupBy("class_id").agg(first).select("first._row")
-    others = members.join(kept, "_row", "left_anti").select("_row")
-    return rows.join(others, "_row", "left_anti").select(docs.columns)
+    with passing_tables(spark):
+        groups = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text")).where("n_links > 0")
+        members = rows.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "class_id"), "_row")
+        members = staged(members, "members")
+        first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+        kept = members.groupBy("class_id").agg(first).select("first._row")
+        others = staged(members.join(kept, "_row", "left_anti").select("_row"), "repeated", lasting=True)
+    # The number of repeated documents grows with the corpus, so they are never broadcast.
+    return rows.join(others.hint("merge"), "_row", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
