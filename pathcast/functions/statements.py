@@ -95,24 +95,28 @@ def has_dml_block(xml: str = "source_xml") -> Column:
 CALL_PATTERN = (r"(?:get_json_object|GET_JSON_OBJECT) *\( *(?:\w+\.)?\w+ *, *"
                 r"(?:'\$\.[^']*'|\"\$\.[^\"]*\")")
 _CALL_COLUMN = r"\( *(?:\w+\.)?(\w+) *,"
+_CALL_QUALIFIER = r"\( *(\w+)\.\w+ *,"
 # The identifier after the first FROM keyword (any case).
 _FIRST_FROM = r"(?i)\bfrom\b"
 _FROM_IDENT = r"^\s+([\w.]+)"
 
 
-def json_calls(sql="sql") -> Column:
+def json_calls(sql="sql", qualified: bool = False) -> Column:
     """Array of ``struct(col_name, json_path)``, one per JSON-path call in the statement.
 
     ``col_name`` drops any qualifier; ``json_path`` is the literal after ``$.``
     up to the closing quote, unchanged. Calls whose first argument is not a
-    plain column (for example nested calls) do not count.
+    plain column (for example nested calls) do not count. With ``qualified``
+    a field ``qualifier`` holds what stands before the column's dot, or ``''``.
     """
     s = F.col(sql) if isinstance(sql, str) else sql
     matches = F.regexp_extract_all(s, F.lit(CALL_PATTERN), 0)
 
     def one(m):
         start = F.instr(m, "$.")
+        qualifier = [F.regexp_extract(m, _CALL_QUALIFIER, 1).alias("qualifier")] if qualified else []
         return F.struct(
+            *qualifier,
             F.regexp_extract(m, _CALL_COLUMN, 1).alias("col_name"),
             F.substring(m, start + 2, F.length(m) - start - 2).alias("json_path"),
         )

@@ -9,8 +9,9 @@ where it is needed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathcast import KEY
@@ -263,15 +264,25 @@ def job_path_access(statements: DataFrame) -> DataFrame:
         "ds")
 
 
+def with_column_share(daily: DataFrame) -> DataFrame:
+    """Adds ``frequency``: each path's share of the calls to its column that day; null keys count as equal.
+
+    The totals are aggregated and joined back, so a column with very many paths
+    is not one task.
+    """
+    column = ("project_name", "table_name", "col_name", "ds")
+    totals = (daily.groupBy(*column).agg(F.sum("json_path_count").alias("_total"))
+              .select("_total", *[F.col(c).alias(f"_{c}") for c in column]))
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in column])
+    return daily.join(totals, same).select(
+        *KEY, "json_path_count", (F.col("json_path_count") / F.col("_total")).alias("frequency"), "ds")
+
+
 def daily_path_access(job_path_access_df: DataFrame) -> DataFrame:
     """Daily calls per JSON path over all jobs, with its share of the column's calls."""
     daily = (job_path_access_df.groupBy(*KEY, "ds")
              .agg(F.sum("json_path_count").cast("long").alias("json_path_count")))
-    per_column = Window.partitionBy("project_name", "table_name", "col_name", "ds")
-    return daily.select(
-        *KEY, "json_path_count",
-        (F.col("json_path_count") / F.sum("json_path_count").over(per_column)).alias("frequency"),
-        "ds")
+    return with_column_share(daily)
 
 
 def co_read_paths(job_path_access_df: DataFrame) -> DataFrame:

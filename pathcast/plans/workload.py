@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pathcast import schemas
 from pathcast.functions.days import days_between
-from pathcast.operators import joblog
+from pathcast.operators import joblog, table_access
 from pathcast.plans import SPAN
 from pathcast.session import output_root
 from pathcast.sources.sinks import overwrite_partitions, read_partitioned
@@ -138,6 +138,19 @@ def daily_path_access(spark: SparkSession, source_dir: str, start: str = SPAN[0]
     return _write_days(daily, target, schemas.PATH_READS, start, end)
 
 
+def resolved_path_access(spark: SparkSession, source_dir: str, start: str = SPAN[0], end: str = SPAN[1],
+                         out_dir: str | None = None) -> DataFrame:
+    """Daily calls per JSON path, credited to the table that holds the column, written to a day-partitioned table.
+
+    Joins and aliases are resolved with the catalog's column lists; see
+    ``table_access.resolved_path_access``.
+    """
+    target = f"{out_dir or output_root(spark, source_dir)}/resolved_path_access"
+    found = table_access.resolved_path_access(_job_statements(spark, source_dir, start, end),
+                                              read_table(spark, source_dir, "table_meta"))
+    return _write_days(found, target, schemas.PATH_READS, start, end)
+
+
 def co_read_paths(spark: SparkSession, source_dir: str, start: str = SPAN[0], end: str = SPAN[1]) -> DataFrame:
     """Pairs of JSON paths of one column that the same jobs read, to be extracted and cached in one parse."""
     return joblog.co_read_paths(joblog.job_path_access(_job_statements(spark, source_dir, start, end)))
