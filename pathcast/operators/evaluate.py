@@ -199,6 +199,48 @@ def compare_predictions(valid: DataFrame, clean: DataFrame, known_start: str, kn
     return compared, unmatched, conflicting
 
 
+def actual_counts(clean: DataFrame, days: Sequence[str], known_start: str, known_end: str) -> DataFrame:
+    """``full_json_path, json_path_count, ds``: on each of ``days``, every path read then or in the known period.
+
+    Paths that were not read that day have a count of 0.
+    """
+    reads = clean.where(full_json_path().isNotNull()).select(full_json_path().alias("full_json_path"), F.col(COUNT), "ds")
+    known = (reads.where(in_days(known_start, known_end)).select("full_json_path").distinct()
+             .select("full_json_path", F.lit(0).cast("long").alias(COUNT), F.explode(F.array(*map(F.lit, days))).alias("ds")))
+    return (known.unionByName(reads.where(F.col("ds").isin(*days)))
+            .groupBy("full_json_path", "ds").agg(F.sum(COUNT).alias(COUNT)).select("full_json_path", COUNT, "ds"))
+
+
+def score_prediction_files(lines: DataFrame, actual: DataFrame, min_count: int = MIN_CACHE_COUNT) -> DataFrame:
+    """Score each forecaster file against the actual counts, with every line accounted for.
+
+    ``lines`` has ``file_name`` and ``line``, ``actual`` is like ``actual_counts``.
+    A line is malformed; or conflicting, if the file gives its path both labels;
+    or repeated, for all but one line of a path; or unmatched, if ``actual`` has
+    no such path and day; or else compared. Lines are counted per path first, so
+    their order does not matter and a file may be of any size.
+    """
+    valid, quarantine = parse_prediction_lines(lines.withColumn("line_no", F.lit(None).cast("long")))
+    paths = (valid.groupBy("file_name", "ds", "full_json_path")
+             .agg(F.count(F.lit(1)).alias("lines"), F.min("label").alias("lo"), F.max("label").alias("hi"))
+             .join(actual.select("full_json_path", "ds", (F.col(COUNT) >= min_count).cast("int").alias("actual")),
+                   ["full_json_path", "ds"], "left"))
+    agreed = F.col("lo") == F.col("hi")
+    counted = paths.select(
+        "file_name", "lines", F.lit(0).alias("malformed"), F.when(agreed, 0).otherwise(F.col("lines")).alias("conflicting"),
+        F.when(agreed, F.col("lines") - 1).otherwise(0).alias("repeated"),
+        (agreed & F.col("actual").isNull()).cast("int").alias("unmatched"),
+        (agreed & F.col("actual").isNotNull()).cast("int").alias("compared"),
+        (agreed & F.coalesce(F.col("actual") == F.col("lo"), F.lit(False))).cast("int").alias("hit"))
+    none = [F.lit(0).alias(c) for c in ("conflicting", "repeated", "unmatched", "compared", "hit")]
+    broken = quarantine.select("file_name", F.lit(1).alias("lines"), F.lit(1).alias("malformed"), *none)
+    names = {"lines": "n_lines", "malformed": "n_malformed", "conflicting": "n_conflicting", "repeated": "n_repeated",
+             "unmatched": "n_unmatched", "compared": "n", "hit": "hits"}
+    return (counted.unionByName(broken).groupBy("file_name")
+            .agg(*[F.sum(c).cast("long").alias(name) for c, name in names.items()])
+            .withColumn("accuracy", F.try_divide("hits", "n")))
+
+
 def accuracy_by(compared: DataFrame, *group: str) -> DataFrame:
     """n, hits, misses, accuracy and label balance of compared predictions per group.
 

@@ -139,6 +139,26 @@ def score_documents(docs: DataFrame, model: WordModel, use_prior: bool = False,
     return scored.select("doc_id", "label", score.alias("score"))
 
 
+def score_collection(lines: DataFrame, model: WordModel, text_col: str = "text") -> DataFrame:
+    """Score all ``lines`` together, as one document, under every class: ``label, score, predicted``.
+
+    The words are counted before they are joined with the model, and each class
+    sums up its own, so no task holds the document. ``predicted`` is true for the
+    highest score only; ties go to the smallest label. Without words all score 0.
+    """
+    tf = (lines.select(F.explode(tokens(text_col, "whitespace")).alias("word"))
+          .groupBy("word").agg(F.count(F.lit(1)).alias("tf")))
+    length = tf.agg(F.coalesce(F.sum("tf"), F.lit(0))).scalar()
+    v = model.totals.select("vocab_size").scalar()
+    seen = (tf.join(model.likelihoods.select("label", "word", "n"), "word")
+            .groupBy("label").agg(F.sum((F.col("tf") * F.log(F.col("n") + 1)).cast("decimal(28,14)")).cast("double").alias("seen")))
+    score = F.coalesce("seen", F.lit(0.0)) - F.when(length > 0, length * F.ln(F.col("n_tokens") + v)).otherwise(0.0)
+    scored = model.classes.join(seen, "label", "left").select("label", score.alias("score"))
+    # One row per class, so a single window over all of them stays small.
+    order = Window.orderBy(F.round("score", TIE_PLACES).desc(), F.col("label").asc())
+    return scored.select("label", "score", (F.row_number().over(order) == 1).alias("predicted"))
+
+
 def classify(scores: DataFrame) -> DataFrame:
     """Highest-scoring class per document; ties go to the smallest label."""
     best = F.min_by("label", F.struct((-F.round("score", TIE_PLACES)).alias("s"), F.col("label")))

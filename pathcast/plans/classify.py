@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from pathcast.operators import text_model as tm
 from pathcast.session import output_root
 from pathcast.sources.model_store import load_model, train_and_save
 from pathcast.sources.tables import read_table
+from pathcast.sources.text import read_labeled_text, read_text_lines
 
 HOLDOUT_MODULUS = 5   # texts whose id is a multiple of this are held out for evaluation
 
@@ -125,6 +128,19 @@ def classifier_class_metrics(spark: SparkSession, source_dir: str, out_dir: str
         F.try_divide(2 * F.col("true_positives"), F.col("n_actual") + F.col("n_predicted")).alias("f1"))
 
 
+def classify_text_folder(spark: SparkSession, training_dir: str, classes: Sequence[str], text_dir: str,
+                         model_dir: str) -> DataFrame:
+    """Train from one folder of text files per class, then name the class of a whole folder of texts.
+
+    ``<training_dir>/<class>`` holds a class's files; a missing folder is
+    reported and left out. The model is saved under ``model_dir`` and read back,
+    and the files of ``text_dir`` are scored as a single document. How lines are
+    dealt to files, their names and their order make no difference.
+    """
+    train_and_save(read_labeled_text(spark, training_dir, classes), model_dir)
+    return tm.score_collection(read_text_lines(spark, text_dir), load_model(spark, model_dir))
+
+
 def top_words_per_class(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent words of each class with their likelihoods."""
     return tm.top_words(_lazy_model(spark, source_dir), k)

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pathcast import schemas
+from pathcast.functions.days import days_between
 from pathcast.operators import evaluate
-from pathcast.plans import RECENT_PERIOD, SPAN
+from pathcast.plans import RECENT_PERIOD, SPAN, VERIFY_DAY
 from pathcast.plans.reads import cleaned_reads
 from pathcast.session import output_root
 from pathcast.sources.sinks import materialize, write_delimited
 from pathcast.sources.tables import read_table
+from pathcast.sources.text import read_delimited, read_file_lines
 
 
 def _root(spark: SparkSession, source_dir: str, out_dir: str | None) -> str:
@@ -59,6 +62,24 @@ def score_cache_predictions(spark: SparkSession, source_dir: str, out_dir: str |
         "ds", "n", "hits", "misses", "accuracy", "n_cacheable", "n_not_cacheable", "cacheable_ratio")
 
 
+def export_actual_counts(spark: SparkSession, source_dir: str, path: str, start: str = VERIFY_DAY, end: str = SPAN[1],
+                         known=RECENT_PERIOD) -> None:
+    """Write the actual counts of the days ``start`` to ``end`` as ``path^^count^^day`` lines."""
+    counts = evaluate.actual_counts(cleaned_reads(spark, source_dir, *SPAN), days_between(start, end), *known)
+    write_delimited(counts, path, "^^")
+
+
+def score_forecast_files(spark: SparkSession, prediction_dir: str, actual_dir: str, out_dir: str) -> DataFrame:
+    """Score a forecaster's text files against exported actual counts, file by file.
+
+    Malformed lines are written to a quarantine table under ``out_dir`` with a reason.
+    """
+    lines = read_file_lines(spark, prediction_dir)
+    quarantine = evaluate.parse_prediction_lines(lines.withColumn("line_no", F.lit(None).cast("long")))[1]
+    materialize(quarantine.drop("line_no"), f"{out_dir}/prediction_file_quarantine")
+    return evaluate.score_prediction_files(lines, read_delimited(spark, actual_dir, schemas.SERIES))
+
+
 def prediction_accuracy_by_project(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Forecast accuracy per forecast day and project (the path's text before its first ``@``)."""
     root = _root(spark, source_dir, out_dir)

@@ -75,9 +75,9 @@ def train_and_save(corpus: DataFrame, path: str, text_col: str = "text", reuse:
     earlier one once it is complete.
     """
     spark = corpus.sparkSession
-    stamp = _fingerprint(corpus) if reuse else None
+    stamp = _fingerprint(corpus)
     current = _current(spark, path)
-    if stamp is not None and current is not None and current[1] == stamp:
+    if reuse and stamp is not None and current is not None and current[1] == stamp:
         return load_model(spark, path)
     version = f"version-{uuid.uuid4().hex}"
     checkpoint_dir(spark)

@@ -14,12 +14,23 @@ from pathcast.sources import fs
 log = logging.getLogger(__name__)
 
 
+def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``text`` rows: each line of the files in ``folder``, with a line feed at its end."""
+    return spark.read.text(folder).select(F.concat("value", F.lit("\n")).alias("text"))
+
+
+def read_file_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name, line`` rows of the text files in ``folder``; only a line feed ends a line."""
+    return spark.read.option("lineSep", "\n").text(folder).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+
+
 def read_labeled_text(spark: SparkSession, parent: str, classes: Sequence[str]) -> DataFrame:
-    """``label, text`` rows: one row per file of ``<parent>/<class>``, labelled by the class.
+    """``label, text`` rows: one row per line in the files of ``<parent>/<class>``, labelled by the class.
 
-    Files are read whole, so a file's line structure (including empty lines)
-    reaches the tokenizer intact. A missing class folder is reported and
-    skipped.
+    Each line keeps an end, so the tokenizer sees it as it stands in the file,
+    empty ones included, and a large file is read in several tasks. A missing
+    class folder is reported and skipped.
     """
     frames = []
     for label in classes:
@@ -27,8 +38,7 @@ def read_labeled_text(spark: SparkSession, parent: str, classes: Sequence[str])
         if not fs.exists(spark, folder):
             log.warning("class folder %s does not exist; skipped", folder)
             continue
-        frames.append(spark.read.text(folder, wholetext=True)
-                      .select(F.lit(label).alias("label"), F.col("value").alias("text")))
+        frames.append(read_text_lines(spark, folder).select(F.lit(label).alias("label"), "text"))
     if not frames:
         return spark.createDataFrame([], "label string, text string")
     out = frames[0]

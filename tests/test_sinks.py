@@ -104,13 +104,13 @@ def test_read_delimited_rejects_wrong_field_counts_and_numbers(spark, scratch_di
         read_delimited(spark, path, schemas.SERIES).collect()
 
 
-def test_read_labeled_text_reads_whole_files_and_skips_missing_classes(spark, scratch_dir):
+def test_read_labeled_text_reads_lines_and_skips_missing_classes(spark, scratch_dir):
     for label, body in (("fruit", "Apple\n\nPear\n"), ("tools", "Saw")):
         os.makedirs(f"{scratch_dir}/{label}")
         with open(f"{scratch_dir}/{label}/f.txt", "w") as fh:
             fh.write(body)
     df = read_labeled_text(spark, scratch_dir, ["fruit", "tools", "toys"])
-    assert sorted(tuple(r) for r in df.collect()) == [("fruit", "Apple\n\nPear\n"), ("tools", "Saw")]
+    assert sorted(tuple(r) for r in df.collect()) == [("fruit", "\n"), ("fruit", "Apple\n"), ("fruit", "Pear\n"), ("tools", "Saw\n")]
 
 
 @pytest.mark.parametrize("last", ["20260301", "20260302"])
