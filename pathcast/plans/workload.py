@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pathcast import schemas
 from pathcast.functions.days import days_between
-from pathcast.operators import joblog, table_access
-from pathcast.plans import SPAN
+from pathcast.operators import cache_plan, joblog, table_access
+from pathcast.plans import RECENT_PERIOD, SPAN
 from pathcast.session import output_root
 from pathcast.sources.sinks import overwrite_partitions, read_partitioned
 from pathcast.sources.tables import read_table
@@ -151,6 +151,13 @@ def resolved_path_access(spark: SparkSession, source_dir: str, start: str = SPAN
     return _write_days(found, target, schemas.PATH_READS, start, end)
 
 
+def plan_next_day_cache(spark: SparkSession, source_dir: str, start: str = RECENT_PERIOD[0], end: str = RECENT_PERIOD[1],
+                        max_bytes: int = 2**30) -> DataFrame:
+    """JSON paths to extract on the day after ``end`` and keep in a cache of ``max_bytes``; see ``cache_plan.plan_cache``."""
+    return cache_plan.plan_cache(_job_statements(spark, source_dir, start, end), read_table(spark, source_dir, "table_meta"),
+                                 days_between(start, end), max_bytes)
+
+
 def co_read_paths(spark: SparkSession, source_dir: str, start: str = SPAN[0], end: str = SPAN[1]) -> DataFrame:
     """Pairs of JSON paths of one column that the same jobs read, to be extracted and cached in one parse."""
     return joblog.co_read_paths(joblog.job_path_access(_job_statements(spark, source_dir, start, end)))
