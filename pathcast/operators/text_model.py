@@ -165,6 +165,37 @@ def classify(scores: DataFrame) -> DataFrame:
     return scores.groupBy("doc_id").agg(best.alias("predicted"), F.max("score").alias("score"))
 
 
+def best_class(docs: DataFrame, model: WordModel, use_prior: bool = False, text_col: str = "text") -> DataFrame:
+    """``doc_id, predicted, score`` of every document: the same as ``classify(score_documents(...))``.
+
+    The model is turned into one row per word that holds all classes side by
+    side, so a document is one row throughout instead of one per class. The
+    classes, which are few, are read before that.
+    """
+    known = model.classes.where("n_tokens > 0") if use_prior else model.classes
+    classes = known.orderBy("label").collect()
+    if not classes:
+        return docs.select("doc_id", F.lit(None).cast("string").alias("predicted"), F.lit(None).cast("double").alias("score")).limit(0)
+    total = model.classes.agg(F.sum("n_tokens")).first()[0]
+    v = model.totals.first()["vocab_size"]
+    own = [F.max(F.when(F.col("label") == c["label"], F.log(F.col("n") + 1))).alias(f"_{i}") for i, c in enumerate(classes)]
+    words = model.likelihoods.groupBy("word").agg(*own)
+    sums = [F.sum((F.col("tf") * F.col(f"_{i}")).cast("decimal(28,14)")).cast("double").alias(f"_{i}") for i in range(len(classes))]
+    seen = term_frequencies(docs, text_col).join(words, "word").groupBy("doc_id").agg(*sums)
+    rows = docs.select("doc_id", F.size(tokens(text_col, "whitespace")).alias("_len")).join(seen, "doc_id", "left")
+
+    def entry(i: int, label: str, n_tokens: int) -> Column:
+        base = F.coalesce(f"_{i}", F.lit(0.0)) - F.col("_len") * F.ln(F.lit(n_tokens + v).cast("double"))
+        score = F.when(F.col("_len") == 0, F.lit(0.0)).otherwise(base)
+        if use_prior:
+            score = score + F.ln(F.lit(n_tokens / total))
+        return F.struct((-F.round(score, TIE_PLACES)).alias("s"), F.lit(label).alias("label"), score.alias("score"))
+
+    scores = F.array(*[entry(i, c["label"], c["n_tokens"]) for i, c in enumerate(classes)])
+    return rows.select("doc_id", scores.alias("scores")).select(
+        "doc_id", F.array_min("scores")["label"].alias("predicted"), F.array_max(F.col("scores")["score"]).alias("score"))
+
+
 def top_words(model: WordModel, k: int = 20) -> DataFrame:
     """The ``k`` most frequent words per class, ties by word, with their likelihoods.
 

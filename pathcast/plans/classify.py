@@ -71,13 +71,13 @@ def document_class_scores(spark: SparkSession, source_dir: str, out_dir: str | N
 def classify_texts(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Best class of every text under the saved model, without priors."""
     model = _saved_model(spark, source_dir, out_dir)
-    return tm.classify(tm.score_documents(texts(spark, source_dir), model))
+    return tm.best_class(texts(spark, source_dir), model)
 
 
 def classify_texts_with_prior(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Best class of every text, adding the log of each class's token-share prior."""
     model = _saved_model(spark, source_dir, out_dir)
-    return tm.classify(tm.score_documents(texts(spark, source_dir), model, use_prior=True))
+    return tm.best_class(texts(spark, source_dir), model, use_prior=True)
 
 
 def _holdout_predictions(spark: SparkSession, source_dir: str, out_dir: str | None) -> DataFrame:
@@ -87,7 +87,7 @@ def _holdout_predictions(spark: SparkSession, source_dir: str, out_dir: str | No
     train_and_save(rows.where(~held), path, reuse=True)
     model = load_model(spark, path)
     docs = rows.where(held).select(F.col("text_id").alias("doc_id"), "text", "label")
-    predicted = tm.classify(tm.score_documents(docs.select("doc_id", "text"), model))
+    predicted = tm.best_class(docs.select("doc_id", "text"), model)
     return docs.select("doc_id", "label").join(predicted, "doc_id")
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from pathcast.operators import text_model as tm
 from pathcast.functions.tokens import tokens
+from pathcast.plans import classify
 from pathcast.sources.model_store import load_model, train_and_save
+from tests.conftest import data_dir
 
 
 def corpus(spark, rows):
@@ -193,3 +195,22 @@ def test_a_stopped_training_leaves_the_old_model(spark, scratch_dir, monkeypatch
         train_and_save(corpus(spark, [("z", "d")]), path)
     model = model_store.load_model(spark, path)
     assert sorted(r.label for r in model.classes.collect()) == ["p", "q"] and model.likelihoods.count() == 3
+
+
+@pytest.mark.parametrize("use_prior", [False, True])
+def test_best_class_equals_the_best_of_all_scores(spark, use_prior):
+    corpus = spark.createDataFrame([("b", "x y y"), ("a", "x y y"), ("c", "z z z z z"), ("empty", " ")], "label string, text string")
+    docs = spark.createDataFrame([(1, "x y"), (2, "z q"), (3, "never seen"), (4, ""), (5, None)], "doc_id long, text string")
+    model = tm.train(corpus)
+    rows = lambda df: {(r["doc_id"], r["predicted"], round(r["score"], 9)) for r in df.collect()}
+    assert rows(tm.best_class(docs, model, use_prior)) == rows(tm.classify(tm.score_documents(docs, model, use_prior)))
+    assert tm.best_class(docs, tm.train(corpus.limit(0)), use_prior).count() == 0
+
+
+def test_a_trained_model_is_not_trained_again(spark, scratch_dir):
+    from pathcast.sources import fs
+
+    classify.train_text_classifier(spark, data_dir("sf0.001"), out_dir=scratch_dir)
+    versions = fs.list_dirs(spark, f"{scratch_dir}/word_model")
+    classify.classify_texts(spark, data_dir("sf0.001"), out_dir=scratch_dir).count()
+    assert fs.list_dirs(spark, f"{scratch_dir}/word_model") == versions and len(versions) == 1
