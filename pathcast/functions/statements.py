@@ -27,11 +27,9 @@ def with_statement(df: DataFrame, xml: str = "source_xml", out: str = "sql",
     The statement is the text strictly between the last ``<Query>`` and the
     last ``;</Query>`` of the XML, where that ``<Query>`` is the last one whose
     text up to the ``;</Query>`` still contains select, SELECT, insert or
-    INSERT. That is the match of a greedy, line-spanning
-    ``.*<Query>(.*select.*|...);</Query>.*`` pattern, computed instead with a
-    few searches that start from the end of the text and stop at the first
-    hit, so the cost is linear in the XML instead of a backtracking regular
-    expression over tens of kilobytes.
+    INSERT. A few searches find it that start from the end of the text and stop
+    at the first hit, so the cost is linear in the XML, where a backtracking
+    regular expression would go over tens of kilobytes again and again.
 
     Each step is its own column: the optimizer keeps a projection whose
     expensive result is used several times instead of inlining it, so every

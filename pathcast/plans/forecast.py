@@ -57,7 +57,8 @@ def score_cache_predictions(spark: SparkSession, source_dir: str, out_dir: str |
               .unionByName(cf.select("ds", F.lit(0).alias("u"), F.lit(1).alias("c")))
               .groupBy("ds").agg(F.sum("u").alias("n_unmatched"), F.sum("c").alias("n_conflicting")))
     materialize(report, f"{root}/prediction_key_report")
-    predictions = compared.unionByName(um, allowMissingColumns=True)
+    # A day whose predictions are all unmatched or conflicting has a row as well.
+    predictions = compared.unionByName(um, allowMissingColumns=True).unionByName(cf, allowMissingColumns=True)
     return evaluate.accuracy_by(predictions, "ds").select(
         "ds", "n", "hits", "misses", "accuracy", "n_cacheable", "n_not_cacheable", "cacheable_ratio")
 

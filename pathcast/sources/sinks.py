@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 from pathcast.sources import fs
 
 STAGING = "_staging"
+# Follows the name of an unpartitioned table to name the folder of its new versions.
+REPLACEMENTS = ".replacements"
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType,
@@ -132,6 +134,15 @@ def append_partition(df: DataFrame, target: str, ds: str) -> None:
      .partitionBy("ds").parquet(target))
 
 
+def finish_replacement(spark: SparkSession, target: str, schema: StructType) -> None:
+    """Finish replacements of the unpartitioned table ``target`` that stopped midway, complete ones only."""
+    for name in fs.list_dirs(spark, f"{target}{REPLACEMENTS}"):
+        staged = f"{target}{REPLACEMENTS}/{name}"
+        if fs.exists(spark, f"{staged}/_SUCCESS") and not fs.exists(spark, f"{staged}/_APPLIED"):
+            spark.read.schema(schema).parquet(staged).write.mode("overwrite").parquet(target)
+            fs.write_text(spark, f"{staged}/_APPLIED", "")
+
+
 def materialize(df: DataFrame, target: str, mode: str = "overwrite", in_place: bool = False) -> DataFrame:
     """Store ``df`` as an unpartitioned table and return it read back.
 
@@ -139,15 +150,17 @@ def materialize(df: DataFrame, target: str, mode: str = "overwrite", in_place: b
     ``overwrite`` (replace). Spark refuses to overwrite a path that the same
     plan reads, so a ``df`` computed from the target itself needs
     ``in_place=True``: it is then written to a fresh folder first and copied
-    over the target from there.
+    over the target from there. If a job stops during the copy,
+    ``finish_replacement`` completes it; callers run that before they read the
+    table, so they find the old or the new rows and never a part of them.
     """
     spark = df.sparkSession
     if mode not in ("error", "errorifexists", "ignore", "overwrite"):
         raise ValueError(f"unknown mode {mode}")
     if mode == "overwrite" and in_place:
-        staged = f"{target}.{uuid.uuid4().hex}.tmp"
+        staged = f"{target}{REPLACEMENTS}/{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(staged)
-        spark.read.schema(df.schema).parquet(staged).write.mode("overwrite").parquet(target)
+        finish_replacement(spark, target, df.schema)
         fs.delete_own(spark, staged)
     else:
         df.write.mode(mode).parquet(target)

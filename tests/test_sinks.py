@@ -11,7 +11,9 @@ from pathcast import schemas
 from pathcast.sources import fs
 from pathcast.sources.sinks import (
     STAGING,
+    REPLACEMENTS,
     append_partition,
+    finish_replacement,
     materialize,
     overwrite_partitions,
     read_partitioned,
@@ -129,3 +131,15 @@ def test_cleaning_after_a_stopped_swap_finds_every_row_at_once(spark, scratch_di
     cleaned = clean_path_reads_in_place(spark, t, "20260301", last)
     assert cleaned.count() == (5 if last == "20260301" else 10)
     assert read_partitioned(spark, t, schemas.PATH_READS).count() == 10
+
+
+def test_a_stopped_replacement_of_a_plain_table_is_finished(spark, scratch_dir):
+    t = f"{scratch_dir}/m"
+    materialize(spark.createDataFrame([(1, "a")], SCHEMA), t)
+    # One new version was complete when its job stopped, and lost the old files; the other was not.
+    spark.createDataFrame([(2, "b")], SCHEMA).write.parquet(f"{t}{REPLACEMENTS}/complete")
+    spark.createDataFrame([(3, "c")], SCHEMA).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{t}{REPLACEMENTS}/partial")
+    os.rename(t, f"{scratch_dir}/gone")
+    for _ in range(2):
+        finish_replacement(spark, t, spark.createDataFrame([], SCHEMA).schema)
+        assert [tuple(r) for r in spark.read.parquet(t).collect()] == [(2, "b")]
