@@ -22,7 +22,7 @@ RECOMMENDED_CONF = {
 OUTPUT_DIR_CONF = "pathcast.output.dir"
 # Version of the layout of written tables and streaming checkpoints; a change
 # of layout gets a fresh folder instead of resuming from incompatible state.
-LAYOUT_VERSION = "v4"
+LAYOUT_VERSION = "v5"
 
 
 def build_session(master: str | None = None, app_name: str = "pathcast", **conf) -> SparkSession:

@@ -7,6 +7,7 @@ per day, always read back with a declared schema so that ``ds`` stays a string.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterable, Sequence
 
@@ -128,8 +129,35 @@ def overwrite_partitions(df: DataFrame, target: str, days: Iterable[str] | None
     _empty_days(spark, target, schema, (named & existing) - written, part)
 
 
-def append_partition(df: DataFrame, target: str, ds: str) -> None:
-    """Append rows to one day of a ``ds``-partitioned table."""
+def append_load(df: DataFrame, target: str, load_id: str | int) -> None:
+    """Append the rows of one load to the table ``target``; loading it again replaces its own rows only.
+
+    Each load has a folder of its own, ``load=<load_id>``, so a job that stopped
+    or ran twice leaves every row once. ``read_loads`` reads such tables.
+    """
+    if not re.fullmatch(r"[A-Za-z0-9_.-]+", str(load_id)):
+        raise ValueError(f"a load id may hold letters, digits, '_', '.' and '-' only: {load_id!r}")
+    df.write.mode("overwrite").parquet(f"{target}/load={load_id}")
+
+
+def read_loads(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """All rows of a table of loads; name ``load`` in ``schema`` to get the load ids as well."""
+    if not fs.exists(spark, target):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", target).parquet(target).select(*schema.fieldNames())
+
+
+def append_partition(df: DataFrame, target: str, ds: str, load_id: str | int | None = None) -> None:
+    """Append rows to one day of a ``ds``-partitioned table.
+
+    With a ``load_id`` the rows of an earlier append to that day under the same
+    id are replaced, so a rerun adds nothing twice. A table takes appends either
+    with load ids or without, as their folders differ in depth; ``read_loads``
+    reads the former.
+    """
+    if load_id is not None:
+        append_load(df.drop("ds"), f"{target}/ds={ds}", load_id)
+        return
     (df.drop("ds").withColumn("ds", F.lit(ds)).write.mode("append")
      .partitionBy("ds").parquet(target))
 
