@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathcast.sources.tables import in_days
@@ -49,3 +49,39 @@ def catalog_table_churn(catalog: DataFrame) -> DataFrame:
             .agg(F.count_if(F.col("cur") == 1).alias("n_present"),
                  F.count_if((F.col("cur") == 1) & (F.col("prev") == 0)).alias("n_added"),
                  F.count_if((F.col("cur") == 0) & (F.col("prev") == 1)).alias("n_removed")))
+
+
+def with_metadata(snapshot: DataFrame) -> DataFrame:
+    """Add ``meta``, the parsed ``raw_meta``, and ``reason``, which says why it can't be used (null if it can).
+
+    Usable metadata is one complete JSON object with a list under ``columns``.
+    """
+    # The parser ignores what follows a value. Inside brackets of either kind, extra text is an error.
+    listed = F.try_parse_json(F.concat(F.lit("["), "raw_meta", F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"m":'), "raw_meta", F.lit("}")))
+    alone = named.isNotNull() & (F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1)
+    meta = F.when(alone, F.try_variant_get(named, "$.m", "variant"))
+    columns = F.try_variant_get("meta", "$.columns", "array<variant>")
+    reason = (F.when(F.col("raw_meta").isNull(), "no metadata").when(F.col("meta").isNull(), "not one complete JSON value")
+              .when(columns.isNull(), "no list of columns"))
+    return snapshot.withColumn("meta", meta).withColumn("reason", reason)
+
+
+def table_columns(described: DataFrame) -> DataFrame:
+    """Columns and partition keys of the tables in the result of ``with_metadata``, without repeats.
+
+    ``position`` is the place in the table's list of columns or of partition
+    keys, from 1. Entries that are no objects are left out; a missing name, type
+    or comment is null.
+    """
+    def entries(key: str, is_partition_key: bool) -> Column:
+        found = F.coalesce(F.try_variant_get("meta", f"$.{key}", "array<variant>"), F.array().cast("array<variant>"))
+        return F.transform(found, lambda entry, i: F.struct(
+            (i + 1).alias("position"), F.lit(is_partition_key).alias("is_partition_key"), entry.alias("entry")))
+
+    rows = described.where("reason is null").select(
+        "ds", "project_name", F.col("name").alias("table_name"),
+        F.inline(F.concat(entries("columns", False), entries("partitionKeys", True))))
+    texts = [F.try_variant_get("entry", f"$.{key}", "string").alias(f"col_{key}") for key in ("name", "type", "comment")]
+    return (rows.where(F.schema_of_variant("entry").startswith("OBJECT"))
+            .select("ds", "project_name", "table_name", "position", "is_partition_key", *texts).distinct())

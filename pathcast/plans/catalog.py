@@ -36,6 +36,22 @@ def catalog_table_churn(spark: SparkSession, source_dir: str) -> DataFrame:
     return catalog.catalog_table_churn(read_table(spark, source_dir, "table_meta"))
 
 
+def build_column_catalog(spark: SparkSession, source_dir: str, start: str = SPAN[0], end: str = SPAN[1],
+                         out_dir: str | None = None) -> DataFrame:
+    """Every table's columns as typed rows, from the metadata of the catalog snapshots.
+
+    Rows whose metadata can't be used go to ``column_catalog_quarantine`` with a
+    reason. Rerunning replaces only the snapshot days it covers, in both tables.
+    """
+    root = out_dir or output_root(spark, source_dir)
+    days = days_between(start, end)
+    described = catalog.with_metadata(catalog.catalog_snapshot(read_table(spark, source_dir, "table_meta"), start, end))
+    unusable = described.where("reason is not null").select("project_name", "name", "type", "raw_meta", "reason", "ds")
+    overwrite_partitions(unusable, f"{root}/column_catalog_quarantine", days)
+    overwrite_partitions(catalog.table_columns(described), f"{root}/column_catalog", days)
+    return read_partitioned(spark, f"{root}/column_catalog", schemas.TABLE_COLUMNS, start, end)
+
+
 # DuckDB SQL stating the results of the jobs above over the source tables (as
 # views named after them), with the default parameters.
 SNAPSHOT_TABLE_CATALOG_SQL = """

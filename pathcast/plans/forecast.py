@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathcast import schemas
 from pathcast.functions.days import days_between
-from pathcast.operators import evaluate
-from pathcast.plans import RECENT_PERIOD, SPAN, VERIFY_DAY
+from pathcast.operators import cache_plan, evaluate, path_forecast
+from pathcast.plans import RECENT_PERIOD, SPAN, TRAIN_PERIOD, VERIFY_DAY
 from pathcast.plans.reads import cleaned_reads
 from pathcast.session import output_root
 from pathcast.sources.sinks import materialize, write_delimited
@@ -136,6 +137,36 @@ def forecast_holdout_accuracy(spark: SparkSession, source_dir: str, start: str =
     return evaluate.forecast_holdout_accuracy(clean, start, end, half_life_days)
 
 
+def train_cache_forecaster(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train a forecaster on the training series, save it, and forecast the verify day with the saved model.
+
+    Per path of the recent period: ``predicted`` is 1 if at least two reads are
+    expected, ``actual`` 1 if there were. The forecast is exported as
+    ``path^^label`` lines. Without a training row there is no model and no forecast.
+    """
+    from pathcast.plans.series import build_predict_series, build_train_series
+
+    root = _root(spark, source_dir, out_dir)
+    asked = build_predict_series(spark, source_dir, out_dir=root).select("full_json_path").distinct()
+    labels = path_forecast.daily_labels(build_train_series(spark, source_dir, out_dir=root), *TRAIN_PERIOD)
+    model = path_forecast.train_forecaster(labels, *TRAIN_PERIOD)
+    if model is None:
+        return spark.createDataFrame([], "full_json_path string, predicted int, actual int")
+    model.write().overwrite().save(f"{root}/path_forecaster")
+    model = LogisticRegressionModel.load(f"{root}/path_forecaster")
+    predicted = path_forecast.forecast(model, labels.join(asked, "full_json_path", "left_semi"), *TRAIN_PERIOD)
+    saved = materialize(predicted, f"{root}/path_forecast")
+    write_delimited(saved, f"{root}/path_forecast_lines", "^^", ["full_json_path", "predicted"])
+    day = evaluate.daily_path_totals(cleaned_reads(spark, source_dir, VERIFY_DAY, VERIFY_DAY), VERIFY_DAY, VERIFY_DAY)
+    worth = day.where(F.col("json_path_count") >= evaluate.MIN_CACHE_COUNT).select("full_json_path", F.lit(1).alias("actual"))
+    return saved.join(worth, "full_json_path", "left").fillna(0, ["actual"])
+
+
+def cache_size_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of the verify day's reads that a cache of the most-read recent paths serves, for every size."""
+    return cache_plan.cache_size_curve(cleaned_reads(spark, source_dir, *SPAN), *RECENT_PERIOD, VERIFY_DAY)
+
+
 # DuckDB SQL stating the results of the jobs above over the source tables (as
 # views named after them), with the default parameters.
 def _forecast_sqls() -> dict[str, str]:
@@ -171,6 +202,20 @@ g AS (SELECT u.k, cal.ds, CASE WHEN coalesce(d.c, 0) >= 2 THEN 1 ELSE 0 END AS l
 SELECT k, ds, label, lag(label) OVER (PARTITION BY k ORDER BY ds) AS prev FROM g
 """
     return {
+        "CACHE_SIZE_CURVE_SQL": f"""
+WITH {clean_cte(*SPAN)},
+p AS (SELECT {FULL_PATH_SQL} AS k, ds, json_path_count AS c FROM clean),
+w AS (SELECT k, sum(c) AS window_reads FROM p
+      WHERE k IS NOT NULL AND ds BETWEEN '{RECENT_PERIOD[0]}' AND '{RECENT_PERIOD[1]}' GROUP BY k),
+n AS (SELECT k, sum(c) AS c FROM p WHERE ds = '{VERIFY_DAY}' GROUP BY k),
+r AS (SELECT w.k, window_reads, coalesce(n.c, 0) AS next_reads,
+             row_number() OVER (ORDER BY window_reads DESC, w.k) AS cache_size FROM w LEFT JOIN n ON n.k = w.k)
+SELECT k AS full_json_path, cache_size, CAST(window_reads AS BIGINT) AS window_reads,
+       CAST(next_reads AS BIGINT) AS next_reads,
+       CAST(sum(next_reads) OVER (ORDER BY cache_size) AS BIGINT) AS served_reads,
+       sum(next_reads) OVER (ORDER BY cache_size) / nullif((SELECT sum(c) FROM n), 0) AS coverage
+FROM r
+""",
         "PARSE_PREDICTION_LINES_SQL": valid,
         "SCORE_CACHE_PREDICTIONS_SQL": f"""
 SELECT ds, count(*) AS n, count(*) FILTER (WHERE predicted = actual) AS hits,
@@ -224,6 +269,7 @@ FROM d GROUP BY full_json_path HAVING count(*) FILTER (WHERE c >= 2) >= 20
 
 
 _SQL = _forecast_sqls()
+CACHE_SIZE_CURVE_SQL = _SQL["CACHE_SIZE_CURVE_SQL"]
 PARSE_PREDICTION_LINES_SQL = _SQL["PARSE_PREDICTION_LINES_SQL"]
 SCORE_CACHE_PREDICTIONS_SQL = _SQL["SCORE_CACHE_PREDICTIONS_SQL"]
 PREDICTION_ACCURACY_BY_PROJECT_SQL = _SQL["PREDICTION_ACCURACY_BY_PROJECT_SQL"]

@@ -130,6 +130,12 @@ def job_path_access(spark: SparkSession, source_dir: str, start: str = SPAN[0],
     return _write_days(jpa, target, schemas.JOB_PATH_ACCESS, start, end)
 
 
+def cache_ready_hour(spark: SparkSession, source_dir: str, start: str = SPAN[0], end: str = SPAN[1]) -> DataFrame:
+    """Share of the repeated JSON-path reads that the day's cache can still serve, by the hour at which it is ready."""
+    access = joblog.job_path_access(_job_statements(spark, source_dir, start, end))
+    return cache_plan.cache_ready_hour(access, _log(spark, source_dir), joblog.FINISHED)
+
+
 def daily_path_access(spark: SparkSession, source_dir: str, start: str = SPAN[0], end: str = SPAN[1],
                       out_dir: str | None = None) -> DataFrame:
     """Daily calls per JSON path over all finished jobs, written to a day-partitioned table."""
@@ -341,6 +347,20 @@ SELECT job_id, project_name, table_name, col_name, json_path, json_path_count,
 FROM g
 """
 
+CACHE_READY_HOUR_SQL = f"""
+WITH j AS ({JOB_PATH_ACCESS_SQL}),
+st AS (SELECT id AS job_id, ds, min(start_time) AS start_time FROM job_instances WHERE status = '5' GROUP BY ALL),
+k AS (SELECT project_name, table_name, col_name, json_path, ds FROM j GROUP BY ALL HAVING sum(json_path_count) >= 2),
+r AS (SELECT json_path_count AS n, start_time - epoch(strptime(j.ds, '%Y%m%d')) AS s
+      FROM j JOIN k ON j.project_name = k.project_name AND j.table_name IS NOT DISTINCT FROM k.table_name
+        AND j.col_name = k.col_name AND j.json_path = k.json_path AND j.ds = k.ds
+      JOIN st ON st.job_id = j.job_id AND st.ds = j.ds)
+SELECT CAST(h AS INTEGER) AS hour, CAST((SELECT coalesce(sum(n), 0) FROM r) AS BIGINT) AS total_reads,
+       CAST((SELECT coalesce(sum(n), 0) FROM r WHERE s >= h * 3600) AS BIGINT) AS served_reads,
+       (SELECT coalesce(sum(n), 0) FROM r WHERE s >= h * 3600) / nullif((SELECT sum(n) FROM r), 0) AS coverage
+FROM range(24) AS t(h)
+"""
+
 DAILY_PATH_ACCESS_SQL = f"""
 WITH j AS ({JOB_PATH_ACCESS_SQL}),
 d AS (SELECT project_name, table_name, col_name, json_path, CAST(sum(json_path_count) AS BIGINT) AS json_path_count, ds

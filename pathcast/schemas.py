@@ -6,6 +6,7 @@ depends on schema inference, and the day column ``ds`` always stays a string
 """
 
 from pyspark.sql.types import (
+    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -35,6 +36,12 @@ JOB_USAGE = _schema(*[(f.name, f.dataType) for f in JOB_INSTANCES.fields[:-1]],
 # Catalog snapshot: one row per table, view or partition per snapshot day.
 TABLE_META = _schema(("project_name", S), ("name", S), ("type", S), ("raw_meta", S), ("ds", S))
 
+# Columns of the catalog's tables.
+TABLE_COLUMNS = _schema(
+    ("ds", S), ("project_name", S), ("table_name", S), ("position", I), ("is_partition_key", BooleanType()),
+    ("col_name", S), ("col_type", S), ("col_comment", S),
+)
+
 # Daily read counts per JSON path.
 PATH_READS = _schema(
     ("project_name", S), ("table_name", S), ("col_name", S), ("json_path", S),
@@ -66,6 +73,11 @@ MODEL_CLASSES = _schema(("label", S), ("n_tokens", L), ("prior", D))
 MODEL_TOTALS = _schema(("total_tokens", L), ("vocab_size", L))
 MODEL_LIKELIHOODS = _schema(("label", S), ("word", S), ("n", L), ("p", D))
 
+# Counts and results of the deliveries that a growing word model has learned.
+LOADED_WORDS = _schema(("label", S), ("word", S), ("n", L), ("load", I))
+LOADED_CLASSES = _schema(("label", S), ("n_tokens", L), ("load", I))
+LOAD_RESULTS = _schema(("load", I), ("n_texts", L), ("n_right", L), ("accuracy", D), ("total_tokens", L), ("vocab_size", L))
+
 TABLES = {
     "job_instances": JOB_INSTANCES,
     "table_meta": TABLE_META,
