@@ -86,6 +86,25 @@ def test_section_counts_add_up(spark, ids, rule):
         assert sum(r["n_tokens"] for r in own) == len(ids[doc_id])
 
 
+@pytest.mark.parametrize("rule", ["first", "last"])
+def test_tokens_of_each_line_equal_the_tokenizer(spark, rule):
+    # Line ends of all kinds, so that some tokens cross them.
+    breaks = ["\n", "\n\n", " \n", "\n  ", "\n\n\n\n", "\t\n\n"]
+    words = sentence(5, 600)
+    texts = ["".join(w + (breaks[(i + n) % 6] if i % 4 == n else " ") for i, w in enumerate(words)) for n in range(4)]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    got = {(r["doc_id"], r["section"]): r["n_tokens"] for r in section_token_counts(documents(spark, texts), rule).collect()}
+    crossing = 0
+    for doc_id, text in enumerate(texts, 1):
+        want, end = [0] * (text.rstrip("\n").count("\n") + 1), 0
+        for token in tokenizer.encode(text, add_special_tokens=False).ids:
+            start, end = end, end + len(tokenizer.decode([token]))
+            crossing += "\n" in text[start : end - 1]
+            want[text.count("\n", 0, start if rule == "first" else end - 1)] += 1
+        assert [got[doc_id, i] for i in range(len(want))] == want
+    assert crossing > 0
+
+
 def test_tokens_over_a_line_end_follow_the_rule(spark):
     # The two newlines are one token, and each line holds one of them.
     text = documents(spark, ["one\n\n\n\nx"])
