@@ -49,7 +49,8 @@ def build_column_catalog(spark: SparkSession, source_dir: str, start: str = SPAN
     unusable = described.where("reason is not null").select("project_name", "name", "type", "raw_meta", "reason", "ds")
     overwrite_partitions(unusable, f"{root}/column_catalog_quarantine", days)
     overwrite_partitions(catalog.table_columns(described), f"{root}/column_catalog", days)
-    return read_partitioned(spark, f"{root}/column_catalog", schemas.TABLE_COLUMNS, start, end)
+    return read_partitioned(spark, f"{root}/column_catalog", schemas.TABLE_COLUMNS, start, end) \
+        .select(*schemas.TABLE_COLUMNS.names)
 
 
 # DuckDB SQL stating the results of the jobs above over the source tables (as

@@ -9,18 +9,23 @@ from pathcast import schemas
 from pathcast.operators import text_model as tm
 from pathcast.plans.classify import corpus
 from pathcast.session import output_root
+from pathcast.sources import fs
 from pathcast.sources.model_store import save_model
 from pathcast.sources.sinks import append_load, read_loads
 
 
 def stored_model(spark: SparkSession, root: str, before: int | None = None) -> tm.WordModel:
-    """The model of the stored deliveries, or of those numbered below ``before``, from their word counts."""
+    """The model of the stored deliveries, or of those numbered below ``before``, from their word counts.
+
+    The classes, which are few, and the totals are read at once; the likelihoods are not.
+    """
     earlier = F.lit(True) if before is None else F.col("load") < before
     counts = (read_loads(spark, f"{root}/words", schemas.LOADED_WORDS).where(earlier)
               .groupBy("label", "word").agg(F.sum("n").alias("n")))
     classes = tm.class_priors(read_loads(spark, f"{root}/sizes", schemas.LOADED_CLASSES).where(earlier)
                               .groupBy("label").agg(F.sum("n_tokens").alias("n_tokens")))
-    totals = tm.corpus_totals(classes, counts)
+    classes = spark.createDataFrame(classes.collect(), schemas.MODEL_CLASSES)
+    totals = spark.createDataFrame(tm.corpus_totals(classes, counts).collect(), schemas.MODEL_TOTALS)
     return tm.WordModel(classes, totals, tm.word_likelihoods(counts, classes, totals))
 
 
@@ -45,11 +50,12 @@ def learn_delivery(texts: DataFrame, delivery: int, root: str) -> None:
     tested = texts.join(tm.best_class(docs, known).select(F.col("doc_id").alias("text_id"), "predicted"), "text_id", "left")
     taught = F.lit(known.totals.first()["total_tokens"] > 0)
     right = F.when(taught, F.count_if(F.col("predicted").eqNullSafe(F.col("label"))))
-    totals = stored_model(spark, root, before=delivery + 1).totals
+    grown = stored_model(spark, root, before=delivery + 1)
     progress = (tested.agg(F.count(F.lit(1)).alias("n_texts"), right.alias("n_right")).where("n_texts > 0")
-                .withColumn("accuracy", F.col("n_right") / F.col("n_texts")).crossJoin(totals))
+                .withColumn("accuracy", F.col("n_right") / F.col("n_texts")).crossJoin(grown.totals))
     append_load(progress, f"{root}/progress", delivery)
-    save_model(stored_model(spark, root), f"{root}/model")
+    later = any(int(name.removeprefix("load=")) > delivery for name in fs.list_dirs(spark, f"{root}/words"))
+    save_model(stored_model(spark, root) if later else grown, f"{root}/model")
 
 
 def grow_text_classifier(spark: SparkSession, source_dir: str, n_deliveries: int = 10,
