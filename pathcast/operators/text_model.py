@@ -10,6 +10,10 @@ class ``c``, ``N`` all tokens and ``V`` the number of distinct words::
 Training texts are cut into ``space`` tokens, texts to classify into
 ``whitespace`` tokens (see ``pathcast.functions.tokens``). A word the model
 never saw still counts, with ``1 / (N_c + V)``, and ``V`` never grows.
+
+Only the classes, which are few, are ever broadcast. Words and documents grow
+with the input, and Spark takes them for as small as their compressed files, so
+joins between them ask for a merge join: neither side passes through the driver.
 """
 
 from __future__ import annotations
@@ -77,7 +81,7 @@ def class_priors(classes: DataFrame) -> DataFrame:
 def word_likelihoods(counts: DataFrame, classes: DataFrame, totals: DataFrame) -> DataFrame:
     """``p(w|c) = (n+1)/(N_c+V)`` for every seen (label, word) pair."""
     v = totals.select("vocab_size").scalar()
-    return (counts.join(classes.select("label", "n_tokens"), "label")
+    return (counts.join(F.broadcast(classes.select("label", "n_tokens")), "label")
             .select("label", "word", "n",
                     ((F.col("n") + 1) / (F.col("n_tokens") + v)).alias("p")))
 
@@ -125,7 +129,7 @@ def score_documents(docs: DataFrame, model: WordModel, use_prior: bool = False,
     order of the words leaves no trace. Null, empty and blank texts score 0.
     """
     tf = term_frequencies(docs, text_col)
-    seen = (tf.join(model.likelihoods.select("label", "word", "n"), "word")
+    seen = (tf.join(model.likelihoods.select("label", "word", "n").hint("merge"), "word")
             .select("doc_id", "label", (F.col("tf") * F.log(F.col("n") + 1)).cast("decimal(28,14)").alias("part")))
     seen_sum = (seen.repartition("doc_id")
                 .groupBy("doc_id", "label").agg(F.sum("part").cast("double").alias("seen")))
@@ -133,7 +137,7 @@ def score_documents(docs: DataFrame, model: WordModel, use_prior: bool = False,
                        F.explode(_class_constants(model, use_prior)).alias("c"))
     grid = grid.select("doc_id", "_len", F.col("c.label").alias("label"),
                        F.col("c.log_den").alias("log_den"), F.col("c.log_prior").alias("log_prior"))
-    scored = grid.join(seen_sum, ["doc_id", "label"], "left")
+    scored = grid.join(seen_sum.hint("merge"), ["doc_id", "label"], "left")
     base = F.coalesce(F.col("seen"), F.lit(0.0)) - F.col("_len") * F.col("log_den")
     score = F.when(F.col("_len") == 0, F.lit(0.0)).otherwise(base) + F.col("log_prior")
     return scored.select("doc_id", "label", score.alias("score"))
@@ -150,7 +154,7 @@ def score_collection(lines: DataFrame, model: WordModel, text_col: str = "text")
           .groupBy("word").agg(F.count(F.lit(1)).alias("tf")))
     length = tf.agg(F.coalesce(F.sum("tf"), F.lit(0))).scalar()
     v = model.totals.select("vocab_size").scalar()
-    seen = (tf.join(model.likelihoods.select("label", "word", "n"), "word")
+    seen = (tf.join(model.likelihoods.select("label", "word", "n").hint("merge"), "word")
             .groupBy("label").agg(F.sum((F.col("tf") * F.log(F.col("n") + 1)).cast("decimal(28,14)")).cast("double").alias("seen")))
     score = F.coalesce("seen", F.lit(0.0)) - F.when(length > 0, length * F.ln(F.col("n_tokens") + v)).otherwise(0.0)
     scored = model.classes.join(seen, "label", "left").select("label", score.alias("score"))
@@ -181,8 +185,8 @@ def best_class(docs: DataFrame, model: WordModel, use_prior: bool = False, text_
     own = [F.max(F.when(F.col("label") == c["label"], F.log(F.col("n") + 1))).alias(f"_{i}") for i, c in enumerate(classes)]
     words = model.likelihoods.groupBy("word").agg(*own)
     sums = [F.sum((F.col("tf") * F.col(f"_{i}")).cast("decimal(28,14)")).cast("double").alias(f"_{i}") for i in range(len(classes))]
-    seen = term_frequencies(docs, text_col).join(words, "word").groupBy("doc_id").agg(*sums)
-    rows = docs.select("doc_id", F.size(tokens(text_col, "whitespace")).alias("_len")).join(seen, "doc_id", "left")
+    seen = term_frequencies(docs, text_col).join(words.hint("merge"), "word").groupBy("doc_id").agg(*sums)
+    rows = docs.select("doc_id", F.size(tokens(text_col, "whitespace")).alias("_len")).join(seen.hint("merge"), "doc_id", "left")
 
     def entry(i: int, label: str, n_tokens: int) -> Column:
         base = F.coalesce(f"_{i}", F.lit(0.0)) - F.col("_len") * F.ln(F.lit(n_tokens + v).cast("double"))

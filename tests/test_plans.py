@@ -5,6 +5,7 @@ import pytest
 from pathcast.operators import joblog, series
 from pathcast.operators import text_model as tm
 from pathcast.plans import classify, reads
+from pathcast.sources.model_store import load_model, train_and_save
 from pathcast.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -50,6 +51,22 @@ def test_no_python_and_no_pair_products(spark, build):
         assert word not in text
 
 
+@pytest.mark.parametrize("score", [tm.best_class, tm.score_documents, tm.score_collection], ids=lambda f: f.__name__)
+def test_words_and_documents_are_never_broadcast(spark, scratch_dir, score):
+    # Compressed files this small would have Spark broadcast what is made of them, however much that is.
+    train_and_save(classify.corpus(spark, data_dir("sf0.001")), scratch_dir)
+    text = plan(score(classify.texts(spark, data_dir("sf0.001")), load_model(spark, scratch_dir)))
+    assert "SortMergeJoin [word#" in text
+    assert "BroadcastHashJoin [word#" not in text and "BroadcastHashJoin [doc_id#" not in text
+
+
+def test_likelihoods_broadcast_the_classes_and_not_the_words(spark):
+    counts = spark.range(9).selectExpr("string(id % 2) AS label", "string(id) AS word", "id AS n")
+    classes = spark.createDataFrame([("0", 20), ("1", 16)], "label string, n_tokens long")
+    text = plan(tm.word_likelihoods(counts, classes, tm.corpus_totals(classes, counts)))
+    assert "BroadcastHashJoin [label#" in text and "BuildRight" in text and "BuildLeft" not in text
+
+
 def test_zero_fill_needs_no_join(spark):
     assert "Join" not in plan(zero_fill(spark, data_dir("sf0.01")))
 
