@@ -51,7 +51,10 @@ def train_forecaster(labels: DataFrame, start: str, end: str) -> LogisticRegress
     days = F.explode(F.sequence(F.lit(HISTORY_DAYS), F.lit(n_days - 1)))
     examples = _described(labels.select("labels", days.alias("day")), F.col("day"))
     examples = examples.select("features", F.get("labels", F.col("day")).alias("label"))
-    return LogisticRegression(maxIter=MAX_ITERATIONS).fit(examples)
+    model = LogisticRegression(maxIter=MAX_ITERATIONS).fit(examples)
+    # The training summary holds the session, which cannot go to the tasks once a job has observed a table.
+    model._java_obj.setSummary(labels.sparkSession.sparkContext._jvm.scala.Option.empty())
+    return model
 
 
 def forecast(model: LogisticRegressionModel, labels: DataFrame, start: str, end: str) -> DataFrame:
